@@ -430,9 +430,11 @@ def daily_sql_ctes(
     stock: str = "open",
     one_class_per_gram: bool = False,
     day: str = NEWEST_DAY_SQL,
+    items_sql: str | None = None,
 ) -> str:
     """CTEs ``items``, ``grams``, ``counts``, ``n_classes``, ``tf``, ``stats``,
-    ``idf``, ``weights`` and ``scores`` for one day, in DuckDB SQL."""
+    ``idf``, ``weights`` and ``scores`` for one day, in DuckDB SQL.
+    ``items_sql`` replaces the query that builds the items."""
     if stock == "open":
         stock_ids = """stock_ids AS (
   SELECT DISTINCT f[4] AS item_id FROM (
@@ -456,6 +458,11 @@ def daily_sql_ctes(
            row_number() OVER (PARTITION BY gram ORDER BY class_id DESC) AS r
     FROM tf JOIN idf USING (gram)) WHERE r = 1"""
     )
+    if items_sql is None:
+        items_sql = """
+  SELECT DISTINCT item_id, name, class_id, class_name FROM cat_rows
+  WHERE NOT contains(name, '测试') AND regexp_full_match(class_id, '[0-9]+')
+    AND status IS DISTINCT FROM '4' AND item_id IN (SELECT item_id FROM stock_ids)"""
     return rf"""WITH day AS (SELECT {day} AS d),
 cat_rows AS (
   SELECT f[1] AS item_id, regexp_replace(f[2], '[,\n\t\r]', '', 'g') AS name,
@@ -464,10 +471,7 @@ cat_rows AS (
         WHERE dt = (SELECT d FROM day))
   WHERE len(f) >= 32),
 {stock_ids},
-items AS (
-  SELECT DISTINCT item_id, name, class_id, class_name FROM cat_rows
-  WHERE NOT contains(name, '测试') AND regexp_full_match(class_id, '[0-9]+')
-    AND status IS DISTINCT FROM '4' AND item_id IN (SELECT item_id FROM stock_ids)),
+items AS ({items_sql}),
 grams AS (
   SELECT item_id, name, class_id, class_name,
          unnest(list_transform(range(1, length(name) + {2 - n}), lambda i: substr(name, i::INTEGER, {n}))) AS gram
