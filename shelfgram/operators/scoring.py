@@ -35,6 +35,7 @@ def score_items(
     n: int = 2,
     by: Sequence[str] = (),
     key: Sequence[str] = ITEM_COLUMNS,
+    collapse_repeats: bool = False,
 ) -> DataFrame:
     """(by..., key..., score): the sum of the item's own-class weights over its
     name's grams, repeats counted again, no length normalisation; a name with
@@ -43,11 +44,18 @@ def score_items(
     ``key`` identifies a row; it defaults to the four item columns (an id with
     two names or classes is scored twice). Long texts should pass a short
     unique key such as a document id, so the text is not copied into every
-    gram row of the shuffle.
+    gram row of the shuffle, and ``collapse_repeats=True``: the repeats of a
+    gram within one text are then counted map-side before the weight lookup,
+    which ships one row per distinct (text, gram) instead of one per
+    occurrence, at the price of one more (much smaller) shuffle.
     """
     grams = item_grams(items, n, key, by)
-    scored = lookup_weights(grams, weights, by)
     group = [*by, *key] + ([] if "class_id" in key else ["class_id"])
+    if collapse_repeats:
+        grams = grams.groupBy(*group, "gram").agg(F.count(F.lit(1)).alias("_n"))
+        scored = lookup_weights(grams, weights, by)
+        return scored.groupBy(*group).agg(F.sum(F.col("_n") * F.col("tfidf")).alias("score"))
+    scored = lookup_weights(grams, weights, by)
     return scored.groupBy(*group).agg(F.sum("tfidf").alias("score"))
 
 

@@ -504,3 +504,38 @@ SCORES_CLASS_BASIS_SQL = daily_sql_ctes(basis=weights.CLASSES) + "SELECT * FROM
 SCORES_REQUIRE_STATION_SQL = daily_sql_ctes(require_station=True) + "SELECT * FROM scores"
 SCORES_TRIGRAMS_SQL = daily_sql_ctes(n=3) + "SELECT * FROM scores"
 SCORES_AS_OF_SQL = daily_sql_ctes(stock="as_of", day=PREVIOUS_DAY_SQL) + "SELECT * FROM scores"
+
+
+# Every snapshot day at once, each fitted on its own items.
+ALL_DAY_ITEMS_SQL = r"""WITH cat_rows AS (
+  SELECT dt, f[1] AS item_id, regexp_replace(f[2], '[,\n\t\r]', '', 'g') AS name,
+         f[25] AS status, f[31] AS class_id, f[32] AS class_name
+  FROM (SELECT dt, string_split(line, chr(9)) AS f FROM sku_snapshot_lines) WHERE len(f) >= 32),
+stock_ids AS (
+  SELECT DISTINCT f[4] AS item_id FROM (
+    SELECT string_split(line, chr(9)) AS f FROM stock_chain_lines
+    WHERE dp = 'ACTIVE' AND dt = DATE '4712-12-31' AND end_date = DATE '4712-12-31') WHERE len(f) >= 5),
+items AS (
+  SELECT DISTINCT dt, item_id, name, class_id, class_name FROM cat_rows
+  WHERE NOT contains(name, '测试') AND regexp_full_match(class_id, '[0-9]+')
+    AND status IS DISTINCT FROM '4' AND item_id IN (SELECT item_id FROM stock_ids)),
+grams AS (
+  SELECT dt, item_id, name, class_id, class_name,
+         unnest(list_transform(range(1, length(name)), lambda i: substr(name, i::INTEGER, 2))) AS gram
+  FROM items),
+counts AS (SELECT dt, class_id, gram, count(*) AS cnt FROM grams GROUP BY dt, class_id, gram),
+n_classes AS (SELECT dt, count(DISTINCT class_id) AS n FROM items GROUP BY dt),
+weights AS (
+  SELECT c.dt, c.class_id, c.gram,
+         c.cnt / sum(c.cnt) OVER (PARTITION BY c.dt, c.class_id)
+         * log10(n.n / (1 + sum(c.cnt) OVER (PARTITION BY c.dt, c.gram))) AS tfidf
+  FROM counts c JOIN n_classes n USING (dt))
+"""
+
+BACKFILL_SCORES_SQL = ALL_DAY_ITEMS_SQL + """SELECT i.dt AS run_date, i.item_id, i.name, i.class_id, i.class_name,
+       coalesce(sum(w.tfidf), 0.0) AS score
+FROM items i
+LEFT JOIN grams g ON g.dt = i.dt AND g.item_id = i.item_id AND g.name = i.name AND g.class_id = i.class_id
+                 AND g.class_name = i.class_name
+LEFT JOIN weights w ON w.dt = g.dt AND w.class_id = g.class_id AND w.gram = g.gram
+GROUP BY ALL"""

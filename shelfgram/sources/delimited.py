@@ -23,7 +23,9 @@ FORBIDDEN_IN_FIELD = r"[\t\r\n]"
 
 
 def _reader(spark: SparkSession, compression: str | None):
-    reader = spark.read
+    # Lines end at LF only: a bare CR is data (item names can hold one), while
+    # the default reader would also break lines there.
+    reader = spark.read.option("lineSep", "\n")
     if compression is None:
         return reader
     if compression.lower() not in ("lzo", "lzop", LZOP_CODEC.lower()):

@@ -21,7 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfgram import ITEM_COLUMNS
 from shelfgram.functions.text import char_ngrams
 from shelfgram.operators import prepare, scoring
-from shelfgram.plans.daily import DEFAULT_OPTIONS, ScoringOptions, catalog_rows, fit_items, open_stock_rows
+from shelfgram.plans.daily import (
+    ALL_DAY_ITEMS_SQL,
+    DEFAULT_OPTIONS,
+    ScoringOptions,
+    catalog_rows,
+    fit_items,
+    open_stock_rows,
+)
 from shelfgram.plans.rerun import SAVED_WEIGHTS_SQL, saved_weights
 from shelfgram.sources.lines import CATALOG, CATALOG_POSITION, malformed
 from shelfgram.sources.tables import CATALOG_LINES, InputTables, run_dir
@@ -191,31 +198,6 @@ def stream_score_catalog(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB): the final result of each stream equals these batch
 # queries over all lines.
 
-ALL_DAY_ITEMS_SQL = r"""WITH cat_rows AS (
-  SELECT dt, f[1] AS item_id, regexp_replace(f[2], '[,\n\t\r]', '', 'g') AS name,
-         f[25] AS status, f[31] AS class_id, f[32] AS class_name
-  FROM (SELECT dt, string_split(line, chr(9)) AS f FROM sku_snapshot_lines) WHERE len(f) >= 32),
-stock_ids AS (
-  SELECT DISTINCT f[4] AS item_id FROM (
-    SELECT string_split(line, chr(9)) AS f FROM stock_chain_lines
-    WHERE dp = 'ACTIVE' AND dt = DATE '4712-12-31' AND end_date = DATE '4712-12-31') WHERE len(f) >= 5),
-items AS (
-  SELECT DISTINCT dt, item_id, name, class_id, class_name FROM cat_rows
-  WHERE NOT contains(name, '测试') AND regexp_full_match(class_id, '[0-9]+')
-    AND status IS DISTINCT FROM '4' AND item_id IN (SELECT item_id FROM stock_ids)),
-grams AS (
-  SELECT dt, item_id, name, class_id, class_name,
-         unnest(list_transform(range(1, length(name)), lambda i: substr(name, i::INTEGER, 2))) AS gram
-  FROM items),
-counts AS (SELECT dt, class_id, gram, count(*) AS cnt FROM grams GROUP BY dt, class_id, gram),
-n_classes AS (SELECT dt, count(DISTINCT class_id) AS n FROM items GROUP BY dt),
-weights AS (
-  SELECT c.dt, c.class_id, c.gram,
-         c.cnt / sum(c.cnt) OVER (PARTITION BY c.dt, c.class_id)
-         * log10(n.n / (1 + sum(c.cnt) OVER (PARTITION BY c.dt, c.gram))) AS tfidf
-  FROM counts c JOIN n_classes n USING (dt))
-"""
-
 STREAM_ITEMS_SQL = ALL_DAY_ITEMS_SQL + "SELECT dt, item_id, name, class_id, class_name FROM items"
 STREAM_COUNTS_SQL = ALL_DAY_ITEMS_SQL + "SELECT dt, class_id, gram, cnt FROM counts"
 STREAM_WEIGHTS_SQL = ALL_DAY_ITEMS_SQL + "SELECT dt, class_id, gram, tfidf FROM weights"
