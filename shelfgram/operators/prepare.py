@@ -108,4 +108,4 @@ def build_items(
     items = distinct_items(filter_catalog(catalog, keyword, status_code), by)
     if with_station:
         stock = require_station(stock)
-    return keep_stocked(items, stock)
+    return keep_stocked(items, stock).select(*by, *ITEM_COLUMNS)
