@@ -7,29 +7,62 @@ from pyspark.sql import functions as F
 
 from shelfgram import ITEM_COLUMNS
 from shelfgram.functions.text import char_ngrams
+from shelfgram.operators.joins import checked_small
+from shelfgram.operators.scoring import score_items
+from shelfgram.sources.tables import shuffle_partitions
 
+# Join rows per task in the class fan-out; beyond about this many (name,
+# class) groups per task the hash aggregation slows down sharply.
+FAN_OUT_ROWS_PER_TASK = 150_000
+# Decimal places at which two class scores count as equal.
+TIE_DECIMALS = 12
 
-def predict_classes(items: DataFrame, weights: DataFrame, n: int = 2) -> DataFrame:
-    """For each item row: the class whose weights give its name the highest
-    score s(c) (ties to the smallest class id), that score, and the score in
-    its own class.
 
-    Each item's distinct grams are counted first, then joined to every class
-    that weights the gram, and summed per (item, class). Candidates are the
-    classes reached that way; an item reaching none gets a null prediction.
+def fan_out_rows(name_grams: DataFrame, weights: DataFrame) -> int:
+    """Exact number of rows the gram join will produce: for every gram, the
+    names holding it times the classes weighting it (two small aggregates)."""
+    per_gram = name_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_names"))
+    per_class = weights.groupBy("gram").agg(F.count(F.lit(1)).alias("_classes"))
+    total = per_gram.join(per_class, "gram").agg(F.sum(F.col("_names") * F.col("_classes"))).first()[0]
+    return int(total or 0)
+
+
+def best_class_per_name(names: DataFrame, weights: DataFrame, n: int = 2) -> DataFrame:
+    """(name, predicted_class_id, best_score) for distinct names: the class c
+    with the greatest s(c) = sum over the name's grams of tfidf(c, gram), ties
+    to the smallest class id. Candidates are the classes that weight at least
+    one of the name's grams; names reaching none are absent.
+
+    The join fans each gram out to every class that weights it, so the number
+    of tasks is set from the exact size of that fan-out rather than from the
+    (small) size of the names. Distinct names are hashed into that many
+    partitions; with broadcast weights the counting, the join and both
+    aggregations then stay inside those tasks, and with weights too large to
+    broadcast the fan-out is shuffled on the gram.
     """
-    grams = items.select(*ITEM_COLUMNS, F.explode_outer(char_ngrams("name", n)).alias("gram"))
-    per_gram = grams.groupBy(*ITEM_COLUMNS, "gram").agg(F.count(F.lit(1)).alias("_n"))
-    w = weights.select(F.col("class_id").alias("_c"), "gram", "tfidf")
-    reached = per_gram.join(w, "gram", "left")
-    per_class = reached.groupBy(*ITEM_COLUMNS, "_c").agg(F.sum(F.col("_n") * F.col("tfidf")).alias("_s"))
-    best = per_class.groupBy(*ITEM_COLUMNS).agg(
-        F.min(F.when(F.col("_c").isNotNull(), F.struct((-F.col("_s")).alias("neg"), F.col("_c").alias("c")))).alias("_b"),
-        F.max(F.when(F.col("_c") == F.col("class_id"), F.col("_s"))).alias("_own"),
+    w, small = checked_small(weights.select(F.col("class_id").alias("_c"), "gram", "tfidf"))
+    distinct_names = names.select("name").distinct().checkpoint()
+    name_grams = distinct_names.select("name", F.explode(char_ngrams("name", n)).alias("gram")).distinct()
+    parts = max(shuffle_partitions(names.sparkSession), -(-fan_out_rows(name_grams, w) // FAN_OUT_ROWS_PER_TASK))
+    hashed = distinct_names.repartition(parts, "name")
+    grams = hashed.select("name", F.explode(char_ngrams("name", n)).alias("gram"))
+    per_gram = grams.groupBy("name", "gram").agg(F.count(F.lit(1)).alias("_n"))
+    per_class = per_gram.join(w, "gram").groupBy("name", "_c").agg(
+        F.sum(F.col("_n") * F.col("tfidf")).alias("_s")
     )
-    return best.select(
-        *ITEM_COLUMNS,
-        F.col("_b.c").alias("predicted_class_id"),
-        (-F.col("_b.neg")).alias("best_score"),
-        F.coalesce(F.col("_own"), F.lit(0.0)).alias("own_score"),
+    # Sums of the same weights in another order can differ in the last bit, so
+    # scores are compared at TIE_DECIMALS places and ties go to the smallest id.
+    rank = F.struct((-F.round("_s", TIE_DECIMALS)).alias("neg"), F.col("_c").alias("c"), F.col("_s").alias("s"))
+    best = per_class.groupBy("name").agg(F.min(rank).alias("_b"))
+    return best.select("name", F.col("_b.c").alias("predicted_class_id"), F.col("_b.s").alias("best_score"))
+
+
+def predict_classes(items: DataFrame, weights: DataFrame, n: int = 2) -> DataFrame:
+    """For each item row: the best class for its name (see
+    :func:`best_class_per_name`), that score, and the score in its own class
+    (the ordinary item score)."""
+    predicted = best_class_per_name(items, weights, n)
+    own = score_items(items, weights, n).withColumnRenamed("score", "own_score")
+    return own.join(predicted, "name", "left").select(
+        *ITEM_COLUMNS, "predicted_class_id", "best_score", "own_score"
     )

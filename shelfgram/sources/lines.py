@@ -74,7 +74,10 @@ def with_fields(lines: DataFrame, layout: LineLayout, keep: tuple[str, ...] = ()
     ``keep`` names the other columns to carry along. Short lines get nulls in
     the missing fields; use :func:`usable` or :func:`malformed` to tell them apart.
     """
-    parts = lines.select(*keep, "line", split_fields("line").alias("_fields"))
+    # The split goes through a one-row generator so that it is computed once per
+    # line: filters on the fields cannot be pushed beneath a Generate, whereas
+    # beneath a plain projection every condition would split the line again.
+    parts = lines.select(*keep, "line", F.explode(F.array(split_fields("line"))).alias("_fields"))
     return parts.select(
         *keep,
         "line",
