@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgram.functions.text import field, split_fields
+from shelfgram.sources.tables import spread
 
 # End date that marks an open (current) row of the stock history chain.
 OPEN_END_DATE = "4712-12-31"
@@ -77,6 +78,7 @@ def with_fields(lines: DataFrame, layout: LineLayout, keep: tuple[str, ...] = ()
     # The split goes through a one-row generator so that it is computed once per
     # line: filters on the fields cannot be pushed beneath a Generate, whereas
     # beneath a plain projection every condition would split the line again.
+    lines = spread(lines.select(*keep, "line"), ("line",))
     parts = lines.select(*keep, "line", F.explode(F.array(split_fields("line"))).alias("_fields"))
     return parts.select(
         *keep,

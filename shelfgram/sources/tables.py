@@ -29,21 +29,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Columns that identify a line of each line table.
-POSITION_KEYS = {
-    CATALOG_LINES: ("dt", "file", "line_no"),
-    STOCK_LINES: ("dp", "dt", "end_date", "file", "line_no"),
-    SAVED_LINES: ("dir", "file", "line_no"),
-}
-
-
 def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Spread an input that arrives in fewer partitions than the session has
     cores (a small table stored as one file or row group), so that parsing and
     tokenizing run on every core. Large inputs already arrive split and are
     returned unchanged. Rows are placed by a hash of ``keys``, which is
-    deterministic when a task is retried; filters and column pruning still
-    reach the scan beneath the repartition."""
+    deterministic when a task is retried."""
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
@@ -70,8 +63,8 @@ class InputTables:
         self.spark = spark
         self.root = root
 
-    def table(self, name: str, keys: tuple[str, ...] = ()) -> DataFrame:
-        return spread(self.spark.read.parquet(table_path(self.root, name)), keys or POSITION_KEYS.get(name, ()))
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(table_path(self.root, name))
 
     def catalog_lines(self) -> DataFrame:
         return self.table(CATALOG_LINES)
