@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfgram import ITEM_COLUMNS
 from shelfgram.operators import prepare, quarantine, scoring, weights
+from shelfgram.operators.joins import checked_small
 from shelfgram.sources import delimited
 from shelfgram.sources.lines import (
     CATALOG,
@@ -250,19 +251,24 @@ def run_daily(
     ``scores_text`` (headerless tab-separated text) and ``scores_rejected``
     (rows the text format cannot hold). Each output is replaced only when it is
     written, and any failing stage raises. The run date defaults to the day.
+
+    Weights are read back from their written table, counted, and broadcast to
+    the scoring join when they are within the broadcast limit, so the grams of
+    every item are looked up where they are produced; above the limit the
+    join shuffles both sides on (class, gram).
     """
     day = as_date(day)
     run_date = day if run_date is None else as_date(run_date)
-    stage = lambda name: f"{out.rstrip('/')}/{name}"
+
+    def stage(name: str) -> str:
+        return f"{out.rstrip('/')}/{name}"
 
     catalog_day = snapshot_day(catalog_lines, day)
     stock_scope = open_stock(stock_lines) if options.stock == "open" else stock_lines
-    save_table(
-        quarantine.quarantine(
-            quarantine.catalog_quarantine(catalog_day), quarantine.stock_quarantine(stock_scope)
-        ),
-        stage("quarantine"),
+    set_aside = quarantine.quarantine(
+        quarantine.catalog_quarantine(catalog_day), quarantine.stock_quarantine(stock_scope)
     )
+    save_table(set_aside, stage("quarantine"))
     items = save_and_load(items_from_lines(catalog_lines, stock_lines, day, options), stage("items"))
     counts = save_and_load(weights.class_gram_counts(items, options.n), stage("counts"))
     n_classes = weights.class_count(items)
@@ -272,7 +278,8 @@ def run_daily(
     if options.one_class_per_gram:
         fitted = weights.one_class_per_gram(fitted)
     fitted = save_and_load(fitted, stage("weights"))
-    scores = save_and_load(score_fitted(items, fitted, run_date, options), stage("scores"))
+    lookup, _ = checked_small(fitted, materialize=False)
+    scores = save_and_load(score_fitted(items, lookup, run_date, options), stage("scores"))
     rejected = delimited.write_delimited(scores, stage("scores_text"), list(SCORE_COLUMNS))
     save_table(rejected, stage("scores_rejected"))
     return DailyRun(out, day, scores)
