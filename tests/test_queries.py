@@ -34,6 +34,7 @@ EXACT = [
     (rerun.score_saved_run, rerun.SAVED_RUN_SCORES_SQL),
     (model.predict_item_class, model.PREDICT_ITEM_CLASS_SQL),
     (model.evaluate_class_prediction, model.EVALUATE_CLASS_PREDICTION_SQL),
+    (model.misfiled_item_candidates, model.MISFILED_ITEM_CANDIDATES_SQL),
     (catalog_stream.stream_fit_weights, catalog_stream.STREAM_WEIGHTS_SQL),
 ]
 
