@@ -27,7 +27,7 @@ def fan_out_rows(name_grams: DataFrame, weights: DataFrame) -> int:
     return int(total or 0)
 
 
-def best_class_per_name(names: DataFrame, weights: DataFrame, n: int = 2) -> DataFrame:
+def best_class_per_name(names: DataFrame, weights: DataFrame, n: int = 2, small: bool | None = None) -> DataFrame:
     """(name, predicted_class_id, best_score) for distinct names: the class c
     with the greatest s(c) = sum over the name's grams of tfidf(c, gram), ties
     to the smallest class id. Candidates are the classes that weight at least
@@ -40,7 +40,11 @@ def best_class_per_name(names: DataFrame, weights: DataFrame, n: int = 2) -> Dat
     aggregations then stay inside those tasks, and with weights too large to
     broadcast the fan-out is shuffled on the gram.
     """
-    w, small = checked_small(weights.select(F.col("class_id").alias("_c"), "gram", "tfidf"))
+    w = weights.select(F.col("class_id").alias("_c"), "gram", "tfidf")
+    if small is None:
+        w, small = checked_small(w)
+    elif small:
+        w = F.broadcast(w)
     distinct_names = names.select("name").distinct().checkpoint()
     name_grams = distinct_names.select("name", F.explode(char_ngrams("name", n)).alias("gram")).distinct()
     parts = max(shuffle_partitions(names.sparkSession), -(-fan_out_rows(name_grams, w) // FAN_OUT_ROWS_PER_TASK))
@@ -61,8 +65,9 @@ def predict_classes(items: DataFrame, weights: DataFrame, n: int = 2) -> DataFra
     """For each item row: the best class for its name (see
     :func:`best_class_per_name`), that score, and the score in its own class
     (the ordinary item score)."""
-    predicted = best_class_per_name(items, weights, n)
-    own = score_items(items, weights, n).withColumnRenamed("score", "own_score")
+    fixed, small = checked_small(weights)
+    predicted = best_class_per_name(items, fixed, n, small)
+    own = score_items(items, fixed, n).withColumnRenamed("score", "own_score")
     return own.join(predicted, "name", "left").select(
         *ITEM_COLUMNS, "predicted_class_id", "best_score", "own_score"
     )
