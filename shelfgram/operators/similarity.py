@@ -22,20 +22,30 @@ from shelfgram.functions.text import char_ngrams
 
 
 def minhash_bands(names: DataFrame, n: int = 2, bands: int = 10, rows: int = 5) -> DataFrame:
-    """(class_id, name, grams, band, bucket): the LSH buckets of each name with at
-    least one gram; ``grams`` is the sorted set of its distinct n-grams."""
-    sets = names.select("class_id", "name", F.array_sort(F.array_distinct(char_ngrams("name", n))).alias("grams"))
-    sets = sets.where(F.size("grams") > 0)
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-        lambda i: F.array_min(F.transform("grams", lambda g: F.xxhash64(g, i))),
+    """(class_id, name, grams, band, bucket): the LSH buckets of each distinct
+    (class, name) with at least one gram; ``grams`` is the sorted set of its
+    distinct n-grams.
+
+    The signature is ``bands * rows`` minimum hashes, each a plain
+    ``min(xxhash64(gram, i))`` aggregate over the name's exploded grams, so it
+    runs in generated code; the grouping matches the distinct names'
+    partitioning and adds no shuffle.
+    """
+    k = bands * rows
+    sets = names.select("class_id", "name").distinct()
+    grams = sets.select("class_id", "name", F.explode(F.array_distinct(char_ngrams("name", n))).alias("gram"))
+    signature = grams.groupBy("class_id", "name").agg(
+        *[F.min(F.xxhash64("gram", F.lit(i))).alias(f"_h{i}") for i in range(k)]
+    )
+    band_keys = F.array(
+        *[F.xxhash64(*[F.col(f"_h{j * rows + t}") for t in range(rows)]) for j in range(bands)]
     )
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda j: F.xxhash64(F.slice(F.col("_sig"), j * rows + 1, rows)),
+    return signature.select(
+        "class_id",
+        "name",
+        F.array_sort(F.array_distinct(char_ngrams("name", n))).alias("grams"),
+        F.posexplode(band_keys).alias("band", "bucket"),
     )
-    signed = sets.withColumn("_sig", signature)
-    return signed.select("class_id", "name", "grams", F.posexplode(band_keys).alias("band", "bucket"))
 
 
 def jaccard(a, b):
@@ -48,8 +58,7 @@ def similar_name_pairs(
 ) -> DataFrame:
     """(class_id, name_a, name_b, jaccard) for distinct names of one class with
     exact Jaccard >= ``threshold`` (name_a < name_b), found through LSH buckets."""
-    names = items.select("class_id", "name").distinct()
-    keyed = minhash_bands(names, n, bands, rows)
+    keyed = minhash_bands(items, n, bands, rows)
     a = keyed.select("class_id", "band", "bucket", F.col("name").alias("name_a"), F.col("grams").alias("grams_a"))
     b = keyed.select("class_id", "band", "bucket", F.col("name").alias("name_b"), F.col("grams").alias("grams_b"))
     candidates = (
