@@ -26,7 +26,6 @@ from shelfgram.operators.joins import checked_small
 from shelfgram.sources import delimited
 from shelfgram.sources.lines import (
     CATALOG,
-    CLOSED_PARTITION,
     OPEN_PARTITION,
     STOCK,
     as_date,

@@ -12,7 +12,7 @@ from shelfgram.plans.daily import open_stock_rows
 from shelfgram.sources import delimited
 from shelfgram.sources.lines import CATALOG, malformed, snapshot_day, usable
 from shelfgram.sources.tables import load_table, save_and_load
-from tests.fixtures import DAY, OPEN, catalog_line
+from tests.fixtures import DAY, catalog_line
 
 
 def scratch():
@@ -122,4 +122,3 @@ def test_malformed_counts_trailing_empty_field(spark):
     df = spark.createDataFrame([(DAY, "f", 0, line), (DAY, "f", 1, "no tabs")], "dt date, file string, line_no bigint, line string")
     assert malformed(df, CATALOG).count() == 1
     assert usable(df, CATALOG).select(F.col("class_name")).first().class_name == ""
-    assert OPEN.year == 4712
