@@ -25,11 +25,12 @@ from shelfgram.operators import prepare, quarantine, scoring, weights
 from shelfgram.operators.joins import checked_small
 from shelfgram.sources import delimited
 from shelfgram.sources.lines import (
-    CATALOG,
     OPEN_PARTITION,
     STOCK,
     as_date,
     open_stock,
+    project_catalog,
+    project_stock,
     snapshot_day,
     strict_date,
     usable,
@@ -89,12 +90,12 @@ def resolve_day(catalog_lines: DataFrame, day: str | _dt.date | None, back: int
 def catalog_rows(catalog_lines: DataFrame) -> DataFrame:
     """Parsed catalog rows (dt, file, line_no, item_id, name, status, class_id,
     class_name, n_fields) of lines wide enough to parse."""
-    return usable(catalog_lines, CATALOG, keep=("dt", "file", "line_no"))
+    return project_catalog(catalog_lines)
 
 
 def open_stock_rows(stock_lines: DataFrame) -> DataFrame:
     """(item_id, station) of open stock lines wide enough to parse."""
-    return usable(open_stock(stock_lines), STOCK).select("item_id", "station")
+    return project_stock(open_stock(stock_lines))
 
 
 def stock_rows_valid_on(stock_lines: DataFrame, day: str | _dt.date) -> DataFrame:

@@ -117,3 +117,14 @@ def strict_date(text: str | Column) -> Column:
     """A ``yyyy-MM-dd`` field as a date, null when missing or not a real day."""
     c = F.col(text) if isinstance(text, str) else text
     return F.try_to_date(c, "yyyy-MM-dd")
+
+
+def project_catalog(lines: DataFrame) -> DataFrame:
+    """Catalog rows (dt, file, line_no, item_id, name, status, class_id,
+    class_name, n_fields) of lines wide enough to parse; values stay text."""
+    return usable(lines, CATALOG, keep=CATALOG_POSITION)
+
+
+def project_stock(lines: DataFrame) -> DataFrame:
+    """(item_id, station) of stock lines wide enough to parse; no quantity is read."""
+    return usable(lines, STOCK).select("item_id", "station")

@@ -128,3 +128,15 @@ def save_and_load(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     """Write a stage table and continue from the written copy."""
     save_table(df, path, partition_by)
     return load_table(df.sparkSession, path)
+
+
+def save_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Write several stage tables as ``<root>/<name>``, each replacing its own
+    earlier copy only."""
+    for name, df in tables.items():
+        save_table(df, f"{root.rstrip('/')}/{name}")
+
+
+def load_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
+    """Read back stage tables written by :func:`save_tables`."""
+    return {name: load_table(spark, f"{root.rstrip('/')}/{name}") for name in names}

@@ -122,3 +122,14 @@ def test_malformed_counts_trailing_empty_field(spark):
     df = spark.createDataFrame([(DAY, "f", 0, line), (DAY, "f", 1, "no tabs")], "dt date, file string, line_no bigint, line string")
     assert malformed(df, CATALOG).count() == 1
     assert usable(df, CATALOG).select(F.col("class_name")).first().class_name == ""
+
+
+def test_save_and_load_several_tables(spark):
+    from shelfgram.sources.tables import load_tables, save_tables
+
+    root = scratch()
+    tables = {"items": spark.createDataFrame([("1", "n")], "item_id string, name string"),
+              "idf": spark.createDataFrame([("ab", -0.5)], "gram string, idf double")}
+    save_tables(tables, root)
+    back = load_tables(spark, root, ["items", "idf"])
+    assert {k: v.collect() for k, v in back.items()} == {k: v.collect() for k, v in tables.items()}
