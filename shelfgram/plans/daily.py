@@ -382,11 +382,18 @@ def score_catalog_as_of(spark: SparkSession, root: str, day=None) -> DataFrame:
 def backfill_daily_scores(spark: SparkSession, root: str, days=None) -> DataFrame:
     """The daily scores of every snapshot day (or of ``days``) in one job, each
     day fitted on its own items, written partitioned by run date. Writing a
-    day replaces only that day's partition, so rerunning a day leaves one copy."""
+    day replaces only that day's partition, so rerunning a day leaves one copy.
+    The items of all days are checkpointed once and feed both the fit and the
+    scoring; the weights go to the scoring join by broadcast when their row
+    count allows it."""
     all_days = AllDayTables(InputTables(spark, root))
-    scores = all_days.scores
+    items = all_days.items
     if days is not None:
-        scores = scores.where(F.col("run_date").isin([as_date(d) for d in days]))
+        items = items.where(F.col("dt").isin([as_date(d) for d in days]))
+    items = items.checkpoint()
+    lookup, _ = checked_small(fit_items(items, all_days.options, all_days.by).weights)
+    scored = scoring.score_items(items, lookup, all_days.options.n, all_days.by)
+    scores = scored.select(F.col("dt").alias("run_date"), *ITEM_COLUMNS, "score")
     out = run_dir(spark, "backfill_daily_scores", root)
     (
         scores.select(*ITEM_COLUMNS, "score", "run_date")
