@@ -9,7 +9,7 @@ from shelfgram import ITEM_COLUMNS
 from shelfgram.functions.text import char_ngrams
 from shelfgram.operators.joins import checked_small
 from shelfgram.operators.scoring import score_items
-from shelfgram.sources.tables import shuffle_partitions
+from shelfgram.sources.tables import checkpointed, shuffle_partitions
 
 # Join rows per task in the class fan-out; beyond about this many (name,
 # class) groups per task the hash aggregation slows down sharply.
@@ -45,7 +45,7 @@ def best_class_per_name(names: DataFrame, weights: DataFrame, n: int = 2, small:
         w, small = checked_small(w)
     elif small:
         w = F.broadcast(w)
-    distinct_names = names.select("name").distinct().checkpoint()
+    distinct_names = checkpointed(names.select("name").distinct())
     name_grams = distinct_names.select("name", F.explode(char_ngrams("name", n)).alias("gram")).distinct()
     parts = max(shuffle_partitions(names.sparkSession), -(-fan_out_rows(name_grams, w) // FAN_OUT_ROWS_PER_TASK))
     hashed = distinct_names.repartition(parts, "name")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgram.sources.tables import checkpointed
+
 # Session setting: the most rows a table may have to be broadcast.
 MAX_BROADCAST_ROWS_SETTING = "shelfgram.broadcast.maxRows"
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
@@ -26,6 +28,6 @@ def checked_small(df: DataFrame, materialize: bool = True) -> tuple[DataFrame, b
     """``(table, small)``: the table (checkpointed first when ``materialize``, so
     counting does not compute it twice), hinted for broadcast when it has at
     most the allowed number of rows."""
-    fixed = df.checkpoint() if materialize else df
+    fixed = checkpointed(df) if materialize else df
     small = fixed.count() <= max_broadcast_rows(df)
     return (F.broadcast(fixed) if small else fixed), small

@@ -35,7 +35,7 @@ from shelfgram.sources.lines import (
     strict_date,
     usable,
 )
-from shelfgram.sources.tables import InputTables, run_dir, save_and_load, save_table
+from shelfgram.sources.tables import InputTables, checkpointed, run_dir, save_and_load, save_table
 
 SCORE_COLUMNS = ("run_date", *ITEM_COLUMNS, "score")
 
@@ -185,7 +185,12 @@ class DayTables:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return score_fitted(self.items, self.fit.weights, self.day, self.options)
+        """The day's scores. Items are checkpointed once (they feed both the fit
+        and the scoring) and the weights are broadcast to the scoring join when
+        their row count allows it."""
+        items = checkpointed(self.items)
+        lookup, _ = checked_small(fit_items(items, self.options).weights)
+        return score_fitted(items, lookup, self.day, self.options)
 
     def filtered_catalog(self) -> DataFrame:
         """Items before the stock filter."""
@@ -390,7 +395,7 @@ def backfill_daily_scores(spark: SparkSession, root: str, days=None) -> DataFram
     items = all_days.items
     if days is not None:
         items = items.where(F.col("dt").isin([as_date(d) for d in days]))
-    items = items.checkpoint()
+    items = checkpointed(items)
     lookup, _ = checked_small(fit_items(items, all_days.options, all_days.by).weights)
     scored = scoring.score_items(items, lookup, all_days.options.n, all_days.by)
     scores = scored.select(F.col("dt").alias("run_date"), *ITEM_COLUMNS, "score")

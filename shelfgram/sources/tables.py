@@ -105,6 +105,13 @@ def work_dir(spark: SparkSession) -> str:
     )
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` in the session's shared checkpoint
+    directory (resolved as in :func:`work_dir`), cutting its lineage."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, job: str, *parts: object) -> str:
     """Folder of one job's outputs, fixed for the same job, inputs and parameters,
     so a rerun replaces (or, for streams, resumes) the earlier output."""

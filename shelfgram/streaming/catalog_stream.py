@@ -31,7 +31,7 @@ from shelfgram.plans.daily import (
 )
 from shelfgram.plans.rerun import SAVED_WEIGHTS_SQL, saved_weights
 from shelfgram.sources.lines import CATALOG, CATALOG_POSITION, malformed
-from shelfgram.sources.tables import CATALOG_LINES, InputTables, run_dir
+from shelfgram.sources.tables import CATALOG_LINES, InputTables, checkpointed, run_dir
 
 LINE_TABLE_SCHEMA = "dt date, file string, line_no bigint, line string"
 # How far behind the newest snapshot day a line may arrive and still count.
@@ -187,7 +187,7 @@ def stream_fit_weights(spark: SparkSession, root: str) -> DataFrame:
 def stream_score_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Streamed items scored against the saved weights of an earlier run."""
     tables, lines, out = _run(spark, root, "stream_score_catalog")
-    fixed = saved_weights(tables.saved_lines()).checkpoint()
+    fixed = checkpointed(saved_weights(tables.saved_lines()))
     start_score_catalog(
         spark, lines, tables.stock_lines(), fixed, f"{out}/scores", f"{out}/checkpoint"
     ).awaitTermination()
