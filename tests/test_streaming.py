@@ -34,3 +34,46 @@ def test_streamed_scores_use_saved_weights(spark, data_dir):
     got = S.stream_score_catalog(spark, root)
     day = items_from_lines(InputTables(spark, root).catalog_lines(), InputTables(spark, root).stock_lines(), None)
     assert got.count() == day.count()
+
+
+def _two_arrivals(spark, tables, start, out, ck):
+    lines = tables.catalog_lines()
+    src = f"{out}-lines"
+    first, second = lines.randomSplit([0.5, 0.5], seed=11)
+    first.write.mode("append").parquet(src)
+    start(S.line_stream(spark, src), ck).awaitTermination()
+    second.write.mode("append").parquet(src)
+    first.write.mode("append").parquet(src)
+    start(S.line_stream(spark, src), ck).awaitTermination()
+
+
+def test_restart_keeps_counts_weights_and_scores_exact(spark, data_dir):
+    from shelfgram.plans.rerun import saved_weights
+    from shelfgram.operators.scoring import score_items
+
+    tables = InputTables(spark, os.path.join(data_dir, "sf0.001"))
+    stock = tables.stock_lines()
+    root = tempfile.mkdtemp(prefix="shelfgram-stream-")
+    want = AllDayTables(tables)
+
+    _two_arrivals(spark, tables, lambda s, ck: S.start_class_gram_counts(spark, s, stock, f"{root}/counts", ck),
+                  f"{root}/c", f"{root}/c-ck")
+    got = spark.read.parquet(f"{root}/counts").select("dt", "class_id", "gram", "cnt")
+    assert sorted(got.collect()) == sorted(want.fit.counts.select("dt", "class_id", "gram", "cnt").collect())
+
+    _two_arrivals(spark, tables, lambda s, ck: S.start_fit_weights(spark, s, stock, f"{root}/w", ck),
+                  f"{root}/w", f"{root}/w-ck")
+    got = {(r.dt, r.class_id, r.gram): r.tfidf for r in spark.read.parquet(f"{root}/w/weights").collect()}
+    exp = {(r.dt, r.class_id, r.gram): r.tfidf for r in want.fit.weights.collect()}
+    assert got.keys() == exp.keys()
+    assert all(abs(got[k] - exp[k]) < 1e-12 for k in exp)
+
+    fixed = saved_weights(tables.saved_lines())
+    _two_arrivals(spark, tables, lambda s, ck: S.start_score_catalog(spark, s, stock, fixed, f"{root}/s", ck),
+                  f"{root}/s", f"{root}/s-ck")
+    got = spark.read.parquet(f"{root}/s").select("dt", "item_id", "name", "class_id", "class_name", "score")
+    exp = score_items(want.items, fixed, key=("dt", "item_id", "name", "class_id", "class_name"))
+    assert got.count() == want.items.count()
+    g = {tuple(r[:5]): r.score for r in got.collect()}
+    e = {tuple(r[:5]): r.score for r in exp.select("dt", "item_id", "name", "class_id", "class_name", "score").collect()}
+    assert g.keys() == e.keys() and all(abs(g[k] - e[k]) < 1e-12 for k in e)
