@@ -98,3 +98,12 @@ def test_repeated_input_changes_nothing(spark, inputs):
 def test_zero_length_ngrams_rejected(spark, inputs):
     with pytest.raises(ValueError):
         replace(DEFAULT_OPTIONS, n=0)
+
+
+def test_repartitioned_input_changes_nothing(spark, inputs):
+    catalog, stock = inputs
+    base, _ = _scores(spark, inputs)
+    for parts in (1, 7):
+        got, _ = _scores(spark, (catalog.repartition(parts), stock.repartition(parts)))
+        assert got.keys() == base.keys()
+        assert all(got[k] == pytest.approx(base[k], abs=1e-12) for k in base)
