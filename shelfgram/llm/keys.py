@@ -16,7 +16,7 @@ import pyarrow as pa
 #: Columns of the exchange. `kind` tells apart what a job sends.
 SCHEMA = "part int, kind int, docs binary, counts binary, keys binary"
 #: Keys gathered in a task before they are sent on.
-BUFFERED = 3 << 20
+BUFFERED = 1 << 20
 
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:

@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgram.llm.texts import mix
+from shelfgram.llm.texts import in_small_batches, mix
 
 #: The language of texts without a letter.
 UNDETERMINED = "und"
 #: Characters read at a time.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 
 _letters: np.ndarray | None = None
 
@@ -134,7 +134,8 @@ def fit_language_filters(labelled: DataFrame, min_share: float = 2e-4) -> Langua
     more, so at most 1 / min_share of them reach the driver.
     """
     counts = (
-        labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+        in_small_batches(labelled)
+        .where("lang IS NOT NULL AND text IS NOT NULL")
         .select("text", "lang")
         .mapInArrow(_count_trigrams, "lang string, gram long, n long")
         .groupBy("lang", "gram")
@@ -165,7 +166,7 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
                     ["doc_id", "lang_pred", "score"],
                 )
 
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    rows = in_small_batches(documents).select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
@@ -179,7 +180,7 @@ def in_known_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
                 known = pa.array([lang != UNDETERMINED for lang in langs], pa.bool_())
                 yield batch.slice(first, len(texts)).filter(known)
 
-    return documents.mapInArrow(keep, documents.schema)
+    return in_small_batches(documents).mapInArrow(keep, documents.schema)
 
 
 def held_out() -> Column:

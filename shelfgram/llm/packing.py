@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfgram.llm.texts import in_small_batches
+
 #: Tokens in a sequence.
 SEQUENCE_TOKENS = 2048
 #: Id that ends each document.
@@ -30,7 +32,7 @@ END_ID = 1
 #: Lengths are rounded up to a multiple of this for the patterns.
 CLASS_TOKENS = 16
 #: Most words, and most runs of letters, whose ids a worker remembers.
-REMEMBERED = 300_000, 900_000
+REMEMBERED = 200_000, 500_000
 
 #: Runs that the tokenizer always splits: Latin letters, single digits, other signs.
 _RUNS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
@@ -118,7 +120,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKE
                 )
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    rows = in_small_batches(documents).select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(cut, schema)
 
 
 def best_pattern(prices: np.ndarray, room: int) -> np.ndarray:

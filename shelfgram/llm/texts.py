@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text in a block; a longer document makes a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+#: Documents that Spark hands to a Python worker at a time; long texts make its
+#: default of 10,000 too many for a worker's memory.
+BATCH_DOCUMENTS = 1000
 #: Bytes that separate words: space and tab to carriage return.
 SPACES = b" \t\n\v\f\r"
 
@@ -30,7 +33,13 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
 
 
-def part_count(texts: DataFrame, part_bytes: int = 24 << 20) -> int:
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands them to Python BATCH_DOCUMENTS at a time."""
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+    return texts
+
+
+def part_count(texts: DataFrame, part_bytes: int = 12 << 20) -> int:
     """Parts that keys of these texts are dealt into, one for each `part_bytes`
     of text and at least the session's number of shuffle partitions."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
