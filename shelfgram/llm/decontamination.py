@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgram.llm.texts import FOLDED_BYTE_CODES, LETTERS_DIGITS, Block, blocks, documents, in_small_batches, mix
+from shelfgram.llm.texts import FOLDED_BYTE_CODES, LETTERS_DIGITS, Block, blocks, documents, id_texts, mix
 
 #: Words in a seed's window; 1 marks a word that counts.
 MASKS = ("011011011011", "101101101101", "110110110110")
@@ -110,7 +110,7 @@ def benchmark_overlaps(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     ordinary prose could repeat. The benchmark is read in runs of PASS_WORDS words and
     the documents are passed over once for each, so neither has to fit anywhere.
     """
-    texts = in_small_batches(texts).select(F.col("doc_id").cast("long"), "text")
+    texts = id_texts(texts)
     items = benchmark.select(F.col("item_id").cast("long").alias("doc_id"), "text").where("text IS NOT NULL")
 
     def compare(passages: Passages) -> DataFrame:

@@ -12,6 +12,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfgram.llm.texts import mix
 
 #: Columns of the exchange. `kind` tells apart what a job sends.
 SCHEMA = "part int, kind int, docs binary, counts binary, keys binary"
@@ -94,3 +98,32 @@ def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.ones(len(keys), bool)
     first[1:] = ranked[1:] != ranked[:-1]
     return order, np.flatnonzero(first), np.cumsum(first) - 1
+
+
+def document_part(docs: np.ndarray, parts: int) -> np.ndarray:
+    """The part in which `by_part` puts each document."""
+    return docs % 1_000_003 % parts
+
+
+def by_part(texts: DataFrame, parts: int) -> DataFrame:
+    """Texts with the part that everything found about them is sent to."""
+    part = F.pmod(F.pmod("doc_id", F.lit(1_000_003)), F.lit(parts))
+    return texts.select(part.cast("int").alias("part"), "doc_id", "text")
+
+
+def held_by_several(table: pa.Table, parts: int) -> pa.Table:
+    """Tells each document which of its keys (six bytes of them) other documents have."""
+    docs, keys = unpacked(table, width=6)
+    order, first, group = grouped(keys)
+    ranked = docs[order]
+    if len(first):
+        several = np.minimum.reduceat(ranked, first) < np.maximum.reduceat(ranked, first)
+        order = order[several[group]]
+    docs, keys = docs[np.sort(order)], keys[np.sort(order)]
+    return pa.Table.from_batches([packed(document_part(docs, parts), docs, keys, width=6)])
+
+
+def told(docs: np.ndarray, keys: np.ndarray, told_docs: np.ndarray, told_keys: np.ndarray, width: int = 8) -> np.ndarray:
+    """Which of the documents' keys are among those they were told of."""
+    low = np.uint64((1 << 8 * width) - 1)
+    return np.isin(mix(mix(docs.astype(np.uint64)) ^ (keys & low)), mix(mix(told_docs.astype(np.uint64)) ^ (told_keys & low)))

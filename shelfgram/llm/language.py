@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgram.llm.texts import in_small_batches, mix
+from shelfgram.llm.texts import id_texts, in_small_batches, mix
 
 #: The language of texts without a letter.
 UNDETERMINED = "und"
@@ -166,7 +166,7 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
                     ["doc_id", "lang_pred", "score"],
                 )
 
-    rows = in_small_batches(documents).select(F.col("doc_id").cast("long"), "text")
+    rows = id_texts(documents)
     return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfgram.llm.texts import in_small_batches
+from shelfgram.llm.texts import id_texts
 
 #: Tokens in a sequence.
 SEQUENCE_TOKENS = 2048
@@ -120,7 +120,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKE
                 )
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    rows = in_small_batches(documents).select(F.col("doc_id").cast("long"), "text")
+    rows = id_texts(documents)
     return rows.mapInArrow(cut, schema)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfgram.llm.components import connected_components
 from shelfgram.llm.keys import SCHEMA, buffered, grouped, packed, part_of, unpacked
-from shelfgram.llm.texts import FOLDED_BYTE_CODES, Block, blocks, documents, in_small_batches, mix, part_count
+from shelfgram.llm.texts import FOLDED_BYTE_CODES, Block, blocks, documents, id_texts, mix, part_count
 
 #: Words in a shingle.
 SHINGLE = 5
@@ -118,8 +118,7 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
         return pa.table({"doc_id": ids, "size": sizes, "shared": pa.array(lists, pa.list_(pa.int64()))})
 
     return (
-        in_small_batches(texts)
-        .select(F.col("doc_id").cast("long"), "text")
+        id_texts(texts)
         .mapInArrow(send, SCHEMA)
         .groupBy("part")
         .applyInArrow(number, SCHEMA)

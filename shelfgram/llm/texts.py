@@ -39,6 +39,12 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     return texts
 
 
+def id_texts(documents: DataFrame) -> DataFrame:
+    """The ids and texts of documents, in small batches. Rows without an id are left out."""
+    rows = in_small_batches(documents).where("doc_id IS NOT NULL")
+    return rows.select(F.col("doc_id").cast("long"), "text")
+
+
 def part_count(texts: DataFrame, part_bytes: int = 12 << 20) -> int:
     """Parts that keys of these texts are dealt into, one for each `part_bytes`
     of text and at least the session's number of shuffle partitions."""
