@@ -23,7 +23,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgram.llm.keys import SCHEMA, buffered, by_part, document_part, grouped, held_by_several, packed, part_of, told, unpacked
+from shelfgram.llm.keys import SCHEMA, Told, buffered, by_part, document_part, grouped, held_by_several, packed, part_of, unpacked
 from shelfgram.llm.texts import BYTE_CODES, Block, blocks, documents, id_texts, part_count, span_hashes, text_bytes
 
 #: Bytes of a string that count as repeated.
@@ -176,13 +176,13 @@ def _repeated_segments(texts: DataFrame, parts: int) -> DataFrame:
             yield packed(part_of(hashes, parts), docs, hashes, width=6)
 
     def extend(own: pa.Table, flags: pa.Table) -> pa.Table:
-        known = unpacked(flags, width=6)
+        told = Told(*unpacked(flags, width=6), width=6)
         data, _ = text_bytes(own.column("text"))
         found = [(np.zeros(0, np.int64),) * 5]
         base = 0
         for block in blocks(iter(own.combine_chunks().to_batches())):
             doc, start, length, hashes = segments(block)
-            shared = told(block.ids[doc], hashes, *known, width=6)
+            shared = told(block.ids[doc], hashes)
             doc, start = doc[shared], start[shared]
             part = part_of(hashes[shared], FINER * parts)
             found.append((block.ids[doc], start - block.edges[doc], start + base, length[shared], part))

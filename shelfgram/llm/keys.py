@@ -123,7 +123,26 @@ def held_by_several(table: pa.Table, parts: int) -> pa.Table:
     return pa.Table.from_batches([packed(document_part(docs, parts), docs, keys, width=6)])
 
 
-def told(docs: np.ndarray, keys: np.ndarray, told_docs: np.ndarray, told_keys: np.ndarray, width: int = 8) -> np.ndarray:
-    """Which of the documents' keys are among those they were told of."""
-    low = np.uint64((1 << 8 * width) - 1)
-    return np.isin(mix(mix(docs.astype(np.uint64)) ^ (keys & low)), mix(mix(told_docs.astype(np.uint64)) ^ (told_keys & low)))
+class Told:
+    """The keys that documents were told of; says which of other keys are among them."""
+
+    def __init__(self, docs: np.ndarray, keys: np.ndarray, width: int = 8):
+        self._low = np.uint64((1 << 8 * width) - 1)
+        self._known = np.unique(self._both(docs, keys))
+        self._table = np.zeros(1 << 22, bool)  # rules out most keys at once
+        self._table[self._known >> np.uint64(42)] = True
+
+    def _both(self, docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        return mix(mix(docs.astype(np.uint64)) ^ (keys & self._low))
+
+    def __len__(self) -> int:
+        return len(self._known)
+
+    def __call__(self, docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        both = self._both(docs, keys)
+        known = self._table[both >> np.uint64(42)]
+        at = np.flatnonzero(known)
+        if len(at):
+            place = np.minimum(np.searchsorted(self._known, both[at]), len(self._known) - 1)
+            known[at] = self._known[place] == both[at]
+        return known

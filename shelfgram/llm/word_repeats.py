@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfgram.llm.keys import (
     SCHEMA,
+    Told,
     buffered,
     by_part,
     document_part,
@@ -26,7 +27,6 @@ from shelfgram.llm.keys import (
     held_by_several,
     packed,
     part_of,
-    told,
     unpacked,
 )
 from shelfgram.llm.texts import Block, blocks, documents, id_texts, mix, part_count
@@ -90,18 +90,18 @@ def without_repeated_passages(texts: DataFrame) -> DataFrame:
             yield packed(part_of(hashes, parts), docs, hashes, width=6)
 
     def extend(own: pa.Table, flags: pa.Table) -> pa.Table:
-        known = unpacked(flags, width=6)
+        told = Told(*unpacked(flags, width=6), width=6)
 
         def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for block in _table_blocks(own):
                 words, doc, starts, hashes = anchors(block)
-                shared = told(block.ids[doc], hashes, *known, width=6)
+                shared = told(block.ids[doc], hashes)
                 edges = block.words[2]
                 starts = windows_around(edges, doc[shared], starts[shared])
                 doc = np.searchsorted(edges, starts, "right") - 1
                 yield block.ids[doc], _run_hashes(words, starts, WINDOW)
 
-        sent = [packed(part_of(h, parts), d, h) for d, h in buffered(found())] if len(known[0]) else []
+        sent = [packed(part_of(h, parts), d, h) for d, h in buffered(found())] if len(told) else []
         return pa.Table.from_batches(sent or [packed(*[np.zeros(0, np.int64)] * 2, np.zeros(0, np.uint64))])
 
     def held_earlier(table: pa.Table) -> pa.Table:
@@ -113,16 +113,16 @@ def without_repeated_passages(texts: DataFrame) -> DataFrame:
         return pa.Table.from_batches([packed(document_part(docs, parts), docs, hashes)])
 
     def remove(own: pa.Table, flags: pa.Table) -> pa.Table:
-        known = unpacked(flags)
+        told = Told(*unpacked(flags))
         columns: list[list] = [[], [], [], []]
         for block in _table_blocks(own):
             words = block.word_hashes()
             start, stop, edges = block.words
             doc = np.repeat(np.arange(len(block.ids)), np.diff(edges))
             gone = np.zeros(len(words) + 1, np.int64)
-            if len(known[0]):
+            if len(told):
                 at = np.flatnonzero(np.arange(len(words)) + WINDOW <= edges[doc + 1])
-                at = at[told(block.ids[doc[at]], _run_hashes(words, at, WINDOW), *known)]
+                at = at[told(block.ids[doc[at]], _run_hashes(words, at, WINDOW))]
                 gone[at] += 1
                 gone[at + WINDOW] -= 1
             kept = np.cumsum(gone)[:-1] == 0
