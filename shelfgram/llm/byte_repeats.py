@@ -34,7 +34,7 @@ ANCHORS = LEAST - ANCHOR + 1
 #: Most bytes of a segment, in whole words of eight.
 LONGEST = 80
 #: Parts of the segments for each part of the texts.
-FINER = 3
+FINER = 16
 
 _PLACE_BITS = 30
 _SEGMENTS = "part int, docs binary, starts binary, counts binary, lengths binary, bytes binary"
