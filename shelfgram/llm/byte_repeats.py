@@ -24,7 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgram.llm.keys import SCHEMA, Told, buffered, by_part, document_part, grouped, held_by_several, packed, part_of, unpacked
-from shelfgram.llm.texts import BYTE_CODES, Block, blocks, documents, id_texts, part_count, span_hashes, text_bytes
+from shelfgram.llm.texts import BYTE_CODES, Block, blocks, documents, give_back, id_texts, part_count, span_hashes, text_bytes
 
 #: Bytes of a string that count as repeated.
 LEAST = 50
@@ -127,6 +127,7 @@ class Segments:
 
     @classmethod
     def of(cls, table: pa.Table) -> Segments:
+        give_back()
         columns = [[np.zeros(0, t)] for t in ("<i8", "<i4", "<i4", "u1", "u1")]
         for column, name, kind in zip(columns, ("docs", "starts", "counts", "lengths", "bytes"), ("<i8", "<i4", "<i4", "u1", "u1")):
             column += [np.frombuffer(v.as_py(), kind) for v in table.column(name)]

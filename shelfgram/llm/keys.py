@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgram.llm.texts import mix
+from shelfgram.llm.texts import give_back, mix
 
 #: Columns of the exchange. `kind` tells apart what a job sends.
 SCHEMA = "part int, kind int, docs binary, counts binary, keys binary"
@@ -65,6 +65,7 @@ def packed(part: np.ndarray, docs: np.ndarray, keys: np.ndarray, kind: int = 0,
 
 def unpacked(table: pa.Table, kind: int = 0, width: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """The documents and keys of one kind, one after the other."""
+    give_back()
     docs, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     kinds = table.column("kind").to_pylist()
     for k, d, c, v in zip(kinds, *(table.column(n) for n in ("docs", "counts", "keys"))):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgram.llm.texts import id_texts, in_small_batches, mix
+from shelfgram.llm.texts import give_back, id_texts, in_small_batches, mix
 
 #: The language of texts without a letter.
 UNDETERMINED = "und"
@@ -67,6 +67,7 @@ def _slices(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
             first, size, run = i + 1, 0, []
     if run:
         yield first, run
+    give_back()
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

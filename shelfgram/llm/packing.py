@@ -14,7 +14,6 @@ them to the patterns' places by rank.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfgram.llm.texts import id_texts
+from shelfgram.llm.texts import FOLDED_BYTE_CODES, SPACES, Block, blocks, id_texts, span_hashes
 
 #: Tokens in a sequence.
 SEQUENCE_TOKENS = 2048
@@ -31,21 +30,44 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Lengths are rounded up to a multiple of this for the patterns.
 CLASS_TOKENS = 16
-#: Most words, and most runs of letters, whose ids a worker remembers.
-REMEMBERED = 200_000, 500_000
-
-#: Runs that the tokenizer always splits: Latin letters, single digits, other signs.
-_RUNS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
-#: Words made of those characters and plain punctuation alone.
-_PLAIN = re.compile(r"[A-Za-zß-öø-ÿÀ-ÖØ-Þ0-9!-&(-/:-@\[-`{}~]+")
-
-
-class WordTokens:
-    """Token ids of texts, remembered by word.
-
-    The tokenizer drops white space and never joins what it separates, so a
-    text's ids are those of its words in turn. Plain words are split further
-    into the runs the tokenizer would split them into.
+#: Most parts of words whose ids a worker remembers.
+REMEMBERED = 2_000_000
+
+# What the tokenizer always splits: letters, single digits and other signs.
+_SPACE, _LETTER, _DIGIT, _SIGN = range(4)
+_KIND = np.full(256, _LETTER, np.uint8)
+_KIND[:128] = [_SPACE if b in SPACES else _LETTER if chr(b).isalpha() else _DIGIT if chr(b).isdigit() else _SIGN for b in range(128)]
+# Bytes of words that may be split otherwise: apostrophes, special tokens, control
+# characters, and all but the letters of Latin-1.
+_UNSURE = np.array([b < 32 or b >= 0xC4 or b in b"'|\x7f\xc2" for b in range(256)])
+
+
+def word_parts(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and stop of each part of a word, and the index of each document's first."""
+    data, (start, stop, _) = block.data, block.words
+    n = len(data)
+    kind = _KIND[data]
+    unsure = _UNSURE[data] & (kind != _SPACE)
+    unsure[1:] |= (data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))  # the signs x and :
+    sums = np.append(0, np.cumsum(unsure))
+    whole = sums[stop] > sums[start]
+    uncut = np.cumsum(np.bincount(start[whole], minlength=n + 1) - np.bincount(stop[whole], minlength=n + 1))
+    cut = np.zeros(n + 1, bool)
+    cut[1:n] = (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)
+    cut &= uncut == 0
+    cut[start] = cut[stop] = True
+    places = np.flatnonzero(cut)
+    inside = kind[places[:-1]] != _SPACE
+    first = places[:-1][inside]
+    return first, places[1:][inside], np.searchsorted(first, block.edges)
+
+
+class TokenIds:
+    """Token ids of texts, remembered by parts of words.
+
+    The tokenizer drops white space, ignores case, and never joins what it has split,
+    so a text's ids are those of its parts in turn. Parts are known by their hashes,
+    kept in order, with the place and number of their ids.
     """
 
     def __init__(self, path: str):
@@ -53,37 +75,45 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        split = {w: _RUNS.findall(w.lower()) if _PLAIN.fullmatch(w) else [w] for w in words}
-        new = list({r for runs in split.values() for r in runs}.difference(self.runs))
-        if len(self.runs) + len(new) > REMEMBERED[1]:
-            self.runs.clear()
-            new = list({r for runs in split.values() for r in runs})
-        self.runs.update(zip(new, self._encode(new)))
-        return {w: b"".join([self.runs[r] for r in runs]) for w, runs in split.items()}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.words
-        new = self._learn(list(set().union(*split).difference(known)))
-        if len(known) < REMEMBERED[0]:
-            known.update(new)
-            new = {}
-        if new:
-            ids = (b"".join([known[w] if w in known else new[w] for w in words]) for words in split)
-        else:
-            ids = (b"".join(map(known.__getitem__, words)) for words in split)
-        return [np.frombuffer(x, "<u4") for x in ids]
-
-
-_tokens: dict[str, WordTokens] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.first = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.count, self.ids = np.zeros(0, np.int32), np.zeros(0, "<u4")
+
+    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        count = np.array([len(f) for f in found], np.int32)
+        first = len(self.ids) + np.cumsum(count) - count
+        self.ids = np.concatenate([self.ids, np.fromiter((i for f in found for i in f), "<u4", int(count.sum()))])
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.first = np.insert(self.first, at, first)
+        self.count = np.insert(self.count, at, count)
+
+    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all documents, and the place of each document's first."""
+        start, stop, edges = word_parts(block)
+        hashes = span_hashes(FOLDED_BYTE_CODES[block.data], start, stop)
+        different, example, of = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(different) > REMEMBERED:
+            self._forget()
+        new = ~np.isin(different, self.hashes, assume_unique=True) if len(self.hashes) < len(different) else None
+        if new is None:
+            place = np.minimum(np.searchsorted(self.hashes, different), len(self.hashes) - 1)
+            new = self.hashes[place] != different
+        if new.any():
+            data = block.data.tobytes()
+            some = example[new]
+            self._learn(different[new], [data[a:b].decode() for a, b in zip(start[some].tolist(), stop[some].tolist())])
+        place = np.searchsorted(self.hashes, different)
+        count = self.count[place][of]
+        total = np.append(0, np.cumsum(count))
+        at = np.repeat(self.first[place][of] - total[:-1], count) + np.arange(total[-1])
+        return self.ids[at], total[edges]
+
+
+_tokens: dict[str, TokenIds] = {}
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -98,26 +128,22 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _tokens:
-            _tokens[tokenizer] = WordTokens(tokenizer)
-        own = _tokens[tokenizer]
+            _tokens[tokenizer] = TokenIds(tokenizer)
         end = np.array([END_ID], "<u4")
-        for batch in batches:
-            for at in range(0, len(batch), 100):
-                part = batch.slice(at, 100)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                rows = []
-                for doc, ids in zip(part.column("doc_id").to_pylist(), own.encode(texts)):
-                    ids = np.concatenate([ids, end])
-                    cuts = [*range(0, len(ids), size), len(ids)]
-                    if cuts[-1] - cuts[-2] not in (*range(size // 2 + 1), size):
-                        cuts.insert(-1, cuts[-2] + size // 2)
-                    for start, stop in zip(cuts, cuts[1:]):
-                        piece = ids[start:stop]
-                        rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-                yield pa.RecordBatch.from_arrays(
-                    columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-                )
+        for block in blocks(batches):
+            tokens, edges = _tokens[tokenizer].encode(block)
+            rows = []
+            for doc, a, b in zip(block.ids.tolist(), edges.tolist(), edges[1:].tolist()):
+                ids = np.concatenate([tokens[a:b], end])
+                cuts = [*range(0, len(ids), size), len(ids)]
+                if size // 2 < cuts[-1] - cuts[-2] < size:
+                    cuts.insert(-1, cuts[-2] + size // 2)
+                for start, stop in zip(cuts, cuts[1:]):
+                    rows.append((doc, start, stop - start, zlib.crc32(ids[start:stop]), len(ids)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64()) for c in zip(*rows)],
+                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
+            )
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
     rows = id_texts(documents)

@@ -7,6 +7,7 @@ window of a block takes a few passes of numpy over it.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -25,6 +26,7 @@ BATCH_DOCUMENTS = 1000
 SPACES = b" \t\n\v\f\r"
 
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+_libc = ctypes.CDLL(None)
 _powers = np.ones((2, 1), np.uint64)
 
 
@@ -53,6 +55,14 @@ def part_count(texts: DataFrame, part_bytes: int = 12 << 20) -> int:
     return max(least, -(-size // part_bytes))
 
 
+def give_back() -> None:
+    """Return freed memory to the system: a Python worker outlives its task, and would
+    keep it from the next one's worker and from the executor."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_libc, "malloc_trim"):
+        _libc.malloc_trim(0)
+
+
 def mix(keys: np.ndarray) -> np.ndarray:
     """Spread 64-bit keys evenly (the finalizer of splitmix64)."""
     keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -139,3 +149,4 @@ def blocks(batches: Iterator[pa.RecordBatch], inner: np.ndarray = NOT_SPACE) ->
             j = max(i + 1, int(np.searchsorted(edges, edges[i] + BLOCK_BYTES, "right")) - 1)
             yield Block(ids[i:j], data[edges[i] : edges[j]], edges[i : j + 1] - edges[i], inner)
             i = j
+    give_back()
