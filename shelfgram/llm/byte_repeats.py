@@ -33,8 +33,10 @@ ANCHOR = 20
 ANCHORS = LEAST - ANCHOR + 1
 #: Most bytes of a segment, in whole words of eight.
 LONGEST = 80
+#: Bytes of text in a part.
+PART_BYTES = 6 << 20
 #: Parts of the segments for each part of the texts.
-FINER = 16
+FINER = 8
 
 _PLACE_BITS = 30
 _SEGMENTS = "part int, docs binary, starts binary, counts binary, lengths binary, bytes binary"
@@ -202,7 +204,7 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     different bytes or lie at the start of a segment. Repeats longer than a segment
     come as several that overlap.
     """
-    parts = part_count(texts)
+    parts = part_count(texts, PART_BYTES)
 
     def groups(table: pa.Table) -> pa.Table:
         own = Segments.of(table)
@@ -262,7 +264,7 @@ def without_repeated_strings(texts: DataFrame) -> DataFrame:
     overlap. n_spans counts the runs of removed bytes. Null texts are empty. Rows that
     repeat an id count as one document.
     """
-    parts = part_count(texts)
+    parts = part_count(texts, PART_BYTES)
     texts = id_texts(texts)
 
     def compare(table: pa.Table) -> pa.Table:

@@ -131,22 +131,28 @@ def _least(size: np.ndarray | int) -> int:
     return -(-SIMILARITY * size // 100)
 
 
-def index_entries(size: int, shared: np.ndarray) -> np.ndarray:
-    """The index entries of a document with `size` shingles, some of them shared."""
+def index_entries(size: int, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index entries of a document with `size` shingles, some of them shared; and how
+    many shingles it can have in common with a document that it first meets there."""
     own = size - len(shared)  # shingles of no other document come first
     prefix = size - _least(size) + 1
+    left = len(shared) - np.arange(len(shared))
     singles = shared[: max(0, prefix - own)]
     if not len(singles) or singles[-1] < _LAST:
-        return singles
-    longer = shared[: max(0, prefix + CLASSES - own)]
-    frequent = longer[longer >= _LAST]
-    of = mix(frequent.astype(np.uint64)) % np.uint64(CLASSES)
-    entries = [singles if _least(size) <= CLASSES else singles[singles < _LAST]]
+        return singles, left[: len(singles)]
+    longer = np.arange(min(len(shared), max(0, prefix + CLASSES - own)))
+    frequent = longer[shared[longer] >= _LAST]
+    numbers = shared[frequent].astype(np.uint64)
+    of = mix(numbers) % np.uint64(CLASSES)
+    alone = len(singles) if _least(size) <= CLASSES else int((singles < _LAST).sum())
+    entries, lefts = [singles[:alone]], [left[:alone]]
     for k in range(CLASSES):
-        some = frequent[of == k].astype(np.uint64)
+        some = np.flatnonzero(of == k)
         i, j = np.triu_indices(len(some), 1)
-        entries.append((mix(some[i]) + some[j]).view(np.int64) | np.int64(-1 << 63))
-    return np.concatenate(entries)
+        entries.append((mix(numbers[some[i]]) + numbers[some[j]]).view(np.int64) | np.int64(-1 << 63))
+        # One shingle of each other class at most may have been in common before.
+        lefts.append(np.minimum(left[frequent[some[i]]] + CLASSES - 1, len(shared)))
+    return np.concatenate(entries), np.concatenate(lefts)
 
 
 def _entries(sets: DataFrame) -> DataFrame:
@@ -154,14 +160,14 @@ def _entries(sets: DataFrame) -> DataFrame:
         for batch in batches:
             sizes = batch.column("size").to_pylist()
             found = [index_entries(n, s.values.to_numpy()) for n, s in zip(sizes, batch.column("shared"))]
-            counts = [len(f) for f in found]
+            entries, left = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ([], [])))
+            counts = [len(f[0]) for f in found]
             columns = [np.repeat(batch.column(c).to_numpy(), counts) for c in ("doc_id", "size", "held")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.zeros(0, np.int64), *found])), *map(pa.array, columns)],
-                ["entry", "doc_id", "size", "held"],
+                list(map(pa.array, (entries, left, *columns))), ["entry", "left", "doc_id", "size", "held"]
             )
 
-    return sets.mapInArrow(index, "entry long, doc_id long, size long, held long")
+    return sets.mapInArrow(index, "entry long, left long, doc_id long, size long, held long")
 
 
 def _similar(common: Column, size: Column, other: Column) -> Column:
@@ -169,9 +175,9 @@ def _similar(common: Column, size: Column, other: Column) -> Column:
 
 
 def _can_be_similar(x: str, y: str) -> Column:
-    """Whether two documents could be, were all that the one with fewer shared
-    shingles shares in the other."""
-    return _similar(F.least(f"{x}.held", f"{y}.held"), F.col(f"{x}.size"), F.col(f"{y}.size"))
+    """Whether two documents that first meet in an entry could be similar. Those that
+    could not have met before, in an entry where they pass."""
+    return _similar(F.least(f"{x}.left", f"{y}.left"), F.col(f"{x}.size"), F.col(f"{y}.size"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -203,7 +209,7 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
     sets = sets.join(copies, sets["doc_id"] == copies["a"], "left_anti")
 
     entries = _entries(sets).checkpoint()
-    centre = F.min(F.struct((F.col("size") - F.col("held")).alias("own"), "doc_id", "size", "held"))
+    centre = F.min(F.struct((F.col("size") - F.col("held")).alias("own"), "doc_id", "size", "left"))
     centres = entries.groupBy("entry").agg(centre.alias("c"), F.count("*").alias("n")).where("n > 1")
     centres = centres.select("entry", "c.*")
     met = entries.alias("x").join(centres.alias("y"), "entry").where("x.doc_id <> y.doc_id")
@@ -213,7 +219,7 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
     # Documents of an entry that are still apart are compared with each other.
     labels = connected_components(links)
     placed = entries.join(labels, entries["doc_id"] == labels["id"], "left").select(
-        "entry", "doc_id", "size", "held", F.coalesce("component", "doc_id").alias("component")
+        "entry", "doc_id", "size", "left", F.coalesce("component", "doc_id").alias("component")
     )
     spread = placed.groupBy("entry").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main")
