@@ -14,8 +14,9 @@ from shelfgram.sources.tables import checkpointed, shuffle_partitions
 # Join rows per task in the class fan-out; beyond about this many (name,
 # class) groups per task the hash aggregation slows down sharply.
 FAN_OUT_ROWS_PER_TASK = 150_000
-# Decimal places at which two class scores count as equal.
-TIE_DECIMALS = 12
+# Bits of the two whole numbers that stand for a term of a score: steps of
+# 2**-40, and what is left in steps of 2**-93.
+HIGH_BITS, LOW_BITS = 40, 53
 
 
 def fan_out_rows(name_grams: DataFrame, weights: DataFrame) -> int:
@@ -51,12 +52,21 @@ def best_class_per_name(names: DataFrame, weights: DataFrame, n: int = 2, small:
     hashed = distinct_names.repartition(parts, "name")
     grams = hashed.select("name", F.explode(char_ngrams("name", n)).alias("gram"))
     per_gram = grams.groupBy("name", "gram").agg(F.count(F.lit(1)).alias("_n"))
+    # Sums of doubles differ in the last bit with their order. Scores are compared
+    # as sums of whole numbers, which do not, so that equal ones are true ties.
+    term = F.col("_n") * F.col("tfidf")
+    scaled = term * float(1 << HIGH_BITS)
+    high = F.floor(scaled)
+    low = F.floor((scaled - high) * float(1 << LOW_BITS))
     per_class = per_gram.join(w, "gram").groupBy("name", "_c").agg(
-        F.sum(F.col("_n") * F.col("tfidf")).alias("_s")
+        F.sum(term).alias("_s"), F.sum(high).alias("_high"), F.sum(low).alias("_low")
+    )
+    rank = F.struct(
+        (-(F.col("_high") + F.shiftright("_low", LOW_BITS))).alias("high"),
+        (-F.col("_low").bitwiseAND(F.lit((1 << LOW_BITS) - 1))).alias("low"),
+        F.col("_c").alias("c"),
+        F.col("_s").alias("s"),
     )
-    # Sums of the same weights in another order can differ in the last bit, so
-    # scores are compared at TIE_DECIMALS places and ties go to the smallest id.
-    rank = F.struct((-F.round("_s", TIE_DECIMALS)).alias("neg"), F.col("_c").alias("c"), F.col("_s").alias("s"))
     best = per_class.groupBy("name").agg(F.min(rank).alias("_b"))
     return best.select("name", F.col("_b.c").alias("predicted_class_id"), F.col("_b.s").alias("best_score"))
 

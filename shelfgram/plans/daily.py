@@ -78,13 +78,13 @@ def snapshot_days(catalog_lines: DataFrame) -> list[_dt.date]:
 
 def resolve_day(catalog_lines: DataFrame, day: str | _dt.date | None, back: int = 0) -> _dt.date:
     """``day`` as a date; when not given, the newest snapshot day present (or the
-    one ``back`` days before it among those present)."""
+    one ``back`` days before it among those present, which must exist)."""
     if day is not None:
         return as_date(day)
     days = snapshot_days(catalog_lines)
-    if not days:
-        raise ValueError("the catalog has no snapshot day")
-    return days[max(len(days) - 1 - back, 0)]
+    if len(days) <= back:
+        raise ValueError(f"the catalog has {len(days)} snapshot days, {back + 1} are needed")
+    return days[-1 - back]
 
 
 def catalog_rows(catalog_lines: DataFrame) -> DataFrame:
@@ -344,11 +344,11 @@ def score_items(spark: SparkSession, root: str, day=None, run_date=None) -> Data
     return score_fitted(t.items, t.fit.weights, t.day if run_date is None else run_date)
 
 
-def score_catalog(spark: SparkSession, root: str, day=None, options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The whole daily run with every stage written; returns the scores."""
+def score_catalog(spark: SparkSession, root: str, day: str | _dt.date, options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The whole daily run of a snapshot day with every stage written; returns the scores."""
     tables = InputTables(spark, root)
     catalog_lines = tables.catalog_lines()
-    day = resolve_day(catalog_lines, day)
+    day = as_date(day)
     out = run_dir(spark, "score_catalog", root, day, options)
     return run_daily(spark, catalog_lines, tables.stock_lines(), day, out, options).scores
 
@@ -386,51 +386,42 @@ def score_catalog_as_of(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 def backfill_daily_scores(spark: SparkSession, root: str, days=None) -> DataFrame:
     """The daily scores of every snapshot day (or of ``days``) in one job, each
-    day fitted on its own items, written partitioned by run date. Writing a
-    day replaces only that day's partition, so rerunning a day leaves one copy.
+    day fitted on its own items, written partitioned by run date. A day's folder
+    is replaced as a whole once all scores are known, also by a day without any,
+    so rerunning a day leaves one copy and a failed run leaves the earlier one.
     The items of all days are checkpointed once and feed both the fit and the
     scoring; the weights go to the scoring join by broadcast when their row
     count allows it."""
-    all_days = AllDayTables(InputTables(spark, root))
-    items = all_days.items
-    if days is not None:
-        items = items.where(F.col("dt").isin([as_date(d) for d in days]))
+    tables = InputTables(spark, root)
+    all_days = AllDayTables(tables)
+    days = snapshot_days(tables.catalog_lines()) if days is None else [as_date(d) for d in days]
+    items = all_days.items.where(F.col("dt").isin(days))
     items = checkpointed(items)
     lookup, _ = checked_small(fit_items(items, all_days.options, all_days.by).weights)
     scored = scoring.score_items(items, lookup, all_days.options.n, all_days.by)
-    scores = scored.select(F.col("dt").alias("run_date"), *ITEM_COLUMNS, "score")
+    scores = checkpointed(scored.select("dt", *ITEM_COLUMNS, "score"))
     out = run_dir(spark, "backfill_daily_scores", root)
-    (
-        scores.select(*ITEM_COLUMNS, "score", "run_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(f"{out}/scores")
-    )
+    for day in days:
+        save_table(scores.where(F.col("dt") == F.lit(day)).drop("dt"), f"{out}/scores/run_date={day.isoformat()}")
     return spark.read.parquet(f"{out}/scores").select(*SCORE_COLUMNS)
 
 
 def export_scores_text(spark: SparkSession, root: str, day=None) -> DataFrame:
     """The day's scores written as headerless tab-separated text under
-    ``run_date=<day>`` (replacing only that day), read back and parsed. Rows
+    ``day=<day>`` (replacing only that day), read back and parsed. Rows
     holding a tab, CR or LF are rejected and written aside instead."""
     t = DayTables(InputTables(spark, root), day)
     out = run_dir(spark, "export_scores_text", root)
-    rejected = delimited.write_delimited(
-        t.scores.withColumn("day", F.col("run_date")),
-        f"{out}/text",
-        columns=list(SCORE_COLUMNS),
-        partition_by=("day",),
-        replace="partitions",
-    )
-    save_table(rejected.drop("day"), f"{out}/rejected/{t.day.isoformat()}")
+    text = f"{out}/text/day={t.day.isoformat()}"
+    rejected = delimited.write_delimited(checkpointed(t.scores), text, columns=list(SCORE_COLUMNS))
+    save_table(rejected, f"{out}/rejected/{t.day.isoformat()}")
     back = delimited.read_delimited(
         spark,
-        f"{out}/text",
+        text,
         [("run_date", 0, "date"), ("item_id", 1), ("name", 2), ("class_id", 3), ("class_name", 4), ("score", 5, "double")],
         min_fields=6,
     )
-    return back.where(F.col("day") == F.lit(t.day)).select(*SCORE_COLUMNS)
+    return back.select(*SCORE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

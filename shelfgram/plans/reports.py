@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfgram import ITEM_COLUMNS
-from shelfgram.functions.text import char_ngrams, gram_total
+from shelfgram.functions.text import char_ngrams
 from shelfgram.operators import weights as W
 from shelfgram.plans.daily import (
     NEWEST_DAY_SQL,
@@ -200,37 +200,19 @@ def approx_distinct_grams_per_class(
     )
 
 
-# Frequent-gram estimation counts at most about this many sampled bigram
-# occurrences; below it every item is counted and the shares are exact.
-FREQUENT_GRAM_SAMPLE = 20_000_000
 # Threshold between "must appear" (share >= 0.001) and "may not appear"
 # (share < 0.0005).
 FREQUENT_SHARE = 0.00075
 
 
-def approx_frequent_grams(
-    spark: SparkSession, root: str, day=None, share: float = FREQUENT_SHARE, sample: int = FREQUENT_GRAM_SAMPLE
-) -> DataFrame:
-    """Bigrams whose estimated share of all bigram occurrences is at least
-    ``share``.
-
-    The total number of grams is known without building them (code points
-    minus one per name). When it exceeds ``sample``, items are sampled by a
-    hash of the whole row at the rate that keeps about ``sample`` grams, so
-    the estimate is reproducible and its standard error stays near
-    sqrt(share / sample), whatever the size of the catalog.
-    """
+def approx_frequent_grams(spark: SparkSession, root: str, day=None, share: float = FREQUENT_SHARE) -> DataFrame:
+    """Bigrams whose share of all bigram occurrences is at least ``share``. Every
+    item counts; each task sends one partial count per gram."""
     t = DayTables(InputTables(spark, root), day)
-    n = t.options.n
-    total = t.items.agg(F.sum(gram_total("name", n)).alias("_total"))
-    rate = F.least(F.lit(1.0), F.lit(float(sample)) / F.greatest(F.col("_total"), F.lit(1)))
-    unit = (F.xxhash64(*ITEM_COLUMNS).bitwiseAND(F.lit((1 << 52) - 1)).cast("double") / float(1 << 52))
-    picked = t.items.crossJoin(F.broadcast(total)).where(unit < rate)
-    grams = picked.select(F.explode(char_ngrams("name", n)).alias("gram"))
-    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_cnt"))
-    sampled = counts.agg(F.sum("_cnt").alias("_sampled"))
-    shares = counts.crossJoin(F.broadcast(sampled)).select(
-        "gram", (F.col("_cnt") / F.col("_sampled")).alias("est_share")
+    counts = W.gram_occurrences(W.class_gram_counts(t.items, t.options.n))
+    total = counts.agg(F.sum("occ").alias("_total"))
+    shares = counts.crossJoin(F.broadcast(total)).select(
+        "gram", (F.col("occ") / F.col("_total")).alias("est_share")
     )
     return shares.where(F.col("est_share") >= share)
 

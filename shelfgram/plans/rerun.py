@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from shelfgram import ITEM_COLUMNS
 from shelfgram.operators import weights
-from shelfgram.plans.daily import SCORE_COLUMNS, DayTables, daily_sql_ctes, resolve_day, score_fitted
+from shelfgram.plans.daily import SCORE_COLUMNS, DayTables, daily_sql_ctes, score_fitted
 from shelfgram.sources import delimited
-from shelfgram.sources.lines import SAVED_ITEMS, SAVED_WEIGHTS, usable
+from shelfgram.sources.lines import SAVED_ITEMS, SAVED_WEIGHTS, as_date, usable
 from shelfgram.sources.tables import InputTables, run_dir, save_and_load, save_table
 
 
@@ -39,16 +39,11 @@ def saved_weights(saved_lines: DataFrame) -> DataFrame:
     )
 
 
-def _run_date(spark: SparkSession, root: str, run_date):
-    return resolve_day(InputTables(spark, root).catalog_lines(), run_date)
-
-
-def score_saved_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+def score_saved_run(spark: SparkSession, root: str, run_date) -> DataFrame:
     """Score the saved items against the saved weights, nothing recomputed, and
-    write the scores as tab-separated text. The run date defaults to the
-    newest snapshot day."""
+    write the scores as tab-separated text, stamped with the run date."""
     tables = InputTables(spark, root)
-    run_date = _run_date(spark, root, run_date)
+    run_date = as_date(run_date)
     saved = tables.saved_lines()
     out = run_dir(spark, "score_saved_run", root, run_date)
     items = saved_items(saved)
@@ -57,11 +52,11 @@ def score_saved_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return scores
 
 
-def refit_from_saved_items(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+def refit_from_saved_items(spark: SparkSession, root: str, run_date) -> DataFrame:
     """Fit tf, idf and weights from the saved items (taken as they are, no
     filtering), write them, and score the items; saved weights are ignored."""
     tables = InputTables(spark, root)
-    run_date = _run_date(spark, root, run_date)
+    run_date = as_date(run_date)
     out = run_dir(spark, "refit_from_saved_items", root, run_date)
     items = save_and_load(saved_items(tables.saved_lines()), f"{out}/items")
     counts = save_and_load(weights.class_gram_counts(items), f"{out}/counts")

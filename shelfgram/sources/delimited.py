@@ -109,13 +109,9 @@ def read_delimited(
         split = split.where(F.size("_f") >= width)
         strict = False
     else:
-        split = split.select(
-            *partition_cols,
-            F.when(
-                F.size("_f") < width,
-                F.raise_error(F.concat(F.lit(f"line with fewer than {width} fields: "), F.col("value"))),
-            ).otherwise(F.col("_f")).alias("_f"),
-        )
+        # A filter is evaluated whatever columns are asked for, by a count too.
+        short = F.raise_error(F.concat(F.lit(f"line with fewer than {width} fields: "), F.col("value")))
+        split = split.where(F.when(F.size("_f") < width, short.cast("boolean")).otherwise(True))
         strict = True
     return split.select(
         *partition_cols, *[_typed(field("_f", pos), t, strict).alias(name) for name, pos, t in specs]

@@ -89,9 +89,11 @@ def work_dir(spark: SparkSession) -> str:
     machine-local folder.
     """
     configured = spark.conf.get(WORK_DIR_SETTING, None)
+    checkpoint = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not checkpoint:
+            spark.sparkContext.setCheckpointDir(f"{configured.rstrip('/')}/checkpoints")
         return configured.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return f"{checkpoint.rstrip('/')}/shelfgram"
     if spark.sparkContext.master.startswith("local"):

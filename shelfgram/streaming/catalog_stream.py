@@ -3,9 +3,9 @@
 Catalog lines arrive as new Parquet files of a line table; the stock chain and
 saved weights are static tables read once. Every query keeps a checkpoint, so
 a stopped query restarts where it left off, and de-duplicates items with
-state keyed by snapshot day: a line delivered twice, late or out of order adds
-nothing. State is bounded by a watermark on the snapshot day (default seven
-days), so days far in the past are released from memory.
+state: a line delivered twice adds nothing, and one that comes late or out of
+order counts as if it had come in time. No watermark drops old days, so the
+state grows with the distinct items; it lives in the checkpoint's state store.
 
 Sinks are exactly-once: the file sink for append-only outputs, and
 ``foreachBatch`` writes keyed by the batch id (a replayed batch overwrites its
@@ -34,8 +34,6 @@ from shelfgram.sources.lines import CATALOG, CATALOG_POSITION, malformed
 from shelfgram.sources.tables import CATALOG_LINES, InputTables, checkpointed, run_dir
 
 LINE_TABLE_SCHEMA = "dt date, file string, line_no bigint, line string"
-# How far behind the newest snapshot day a line may arrive and still count.
-DEFAULT_DELAY = "7 days"
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -57,12 +55,8 @@ def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def _by_day(df: DataFrame, delay: str) -> DataFrame:
-    return df.withColumn("_day", F.col("dt").cast("timestamp")).withWatermark("_day", delay)
-
-
 def stream_items(
-    lines: DataFrame, stock_lines: DataFrame, options: ScoringOptions = DEFAULT_OPTIONS, delay: str = DEFAULT_DELAY
+    lines: DataFrame, stock_lines: DataFrame, options: ScoringOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Stream of new items rows (dt, item_id, name, class_id, class_name): each
     distinct row once, the first time it is seen; malformed lines are skipped."""
@@ -71,7 +65,7 @@ def stream_items(
     if options.require_station:
         stock = prepare.require_station(stock)
     stocked = prepare.keep_stocked(rows, stock)
-    return _by_day(stocked, delay).dropDuplicates(["_day", "dt", *ITEM_COLUMNS]).select("dt", *ITEM_COLUMNS)
+    return stocked.dropDuplicates(["dt", *ITEM_COLUMNS]).select("dt", *ITEM_COLUMNS)
 
 
 def _writer(stream: DataFrame, checkpoint: str, once: bool):
@@ -87,10 +81,10 @@ def start_build_items(spark, lines, stock_lines, out, checkpoint, once=True) ->
     return writer.format("parquet").outputMode("append").partitionBy("dt").start(out)
 
 
-def start_quarantine(spark, lines, out, checkpoint, once=True, delay=DEFAULT_DELAY) -> StreamingQuery:
+def start_quarantine(spark, lines, out, checkpoint, once=True) -> StreamingQuery:
     """Append each malformed line position once to the Parquet table ``out``."""
     bad = malformed(lines, CATALOG, keep=CATALOG_POSITION)
-    deduped = _by_day(bad, delay).dropDuplicates(["_day", *CATALOG_POSITION]).select(
+    deduped = bad.dropDuplicates(list(CATALOG_POSITION)).select(
         *CATALOG_POSITION, F.col("n_fields").cast("int").alias("n_fields"), "line"
     )
     return _writer(deduped, checkpoint, once).format("parquet").outputMode("append").start(out)

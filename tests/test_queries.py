@@ -3,6 +3,7 @@ approximate ones against the bounds they promise, checked by brute force."""
 
 import math
 import os
+from functools import partial
 
 import pytest
 
@@ -11,6 +12,7 @@ from shelfgram.streaming import catalog_stream
 from tests.helpers import duckdb_over, frames_equal
 
 LINE_TABLES = ("sku_snapshot_lines", "stock_chain_lines", "rerun_text_lines")
+DAY = "2026-11-30"
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -25,13 +27,13 @@ def con(folder):
 
 EXACT = [
     (daily.build_items, daily.ITEMS_SQL),
-    (daily.score_catalog, daily.SCORES_SQL),
+    (partial(daily.score_catalog, day=DAY), daily.SCORES_SQL),
     (daily.score_catalog_trigrams, daily.SCORES_TRIGRAMS_SQL),
     (daily.backfill_daily_scores, daily.BACKFILL_SCORES_SQL),
     (reports.item_gram_weights, reports.ITEM_GRAM_WEIGHTS_SQL),
     (quality.catalog_filter_audit, quality.CATALOG_FILTER_AUDIT_SQL),
     (quality.quarantine_malformed_lines, quality.QUARANTINED_LINES_SQL),
-    (rerun.score_saved_run, rerun.SAVED_RUN_SCORES_SQL),
+    (partial(rerun.score_saved_run, run_date=DAY), rerun.SAVED_RUN_SCORES_SQL),
     (model.predict_item_class, model.PREDICT_ITEM_CLASS_SQL),
     (model.evaluate_class_prediction, model.EVALUATE_CLASS_PREDICTION_SQL),
     (model.misfiled_item_candidates, model.MISFILED_ITEM_CANDIDATES_SQL),
@@ -39,7 +41,7 @@ EXACT = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
+@pytest.mark.parametrize("job,sql", EXACT, ids=[getattr(j, "func", j).__name__ for j, _ in EXACT])
 def test_exact_jobs(spark, folder, con, job, sql):
     frames_equal(job(spark, folder).toPandas(), con.sql(sql).df())
 
