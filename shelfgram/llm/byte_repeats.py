@@ -244,16 +244,23 @@ def held_earlier(own: Segments) -> tuple[np.ndarray, np.ndarray]:
     first = np.empty(len(earliest), np.int64)  # the earliest document by segment and offset
     first[base[suffixes.segment] + suffixes.offset] = earliest
 
-    windows = count[own.owner_segment]
-    owner = np.repeat(np.arange(len(windows)), windows)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-    gone = first[base[own.owner_segment[owner]] + offset] < own.owner_doc[owner]
+    # A document that is not the first with a segment loses all of it; only the first
+    # ones are judged window by window.
+    later = own.owner_doc > least[own.owner_segment]
+    places = own.owner_start[later]
+    docs = own.owner_doc[later]
+    whole = places << 32 | (places + own.lengths[own.owner_segment[later]])
+
+    segment, doc, place = (x[~later] for x in (own.owner_segment, own.owner_doc, own.owner_start))
+    owner = np.repeat(np.arange(len(segment)), count[segment])
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(count[segment]) - count[segment], count[segment])
+    gone = first[base[segment[owner]] + offset] < doc[owner]
     starts, stops = gone.copy(), gone.copy()
     starts[1:] &= ~gone[:-1] | (owner[1:] != owner[:-1])
     stops[:-1] &= ~gone[1:] | (owner[1:] != owner[:-1])
     a, b = np.flatnonzero(starts), np.flatnonzero(stops)
-    place = own.owner_start[owner[a]]
-    return own.owner_doc[owner[a]], ((place + offset[a]) << 32 | (place + offset[b] + LEAST)).astype(np.uint64)
+    part = (place[owner[a]] + offset[a]) << 32 | (place[owner[a]] + offset[b] + LEAST)
+    return np.concatenate([docs, doc[owner[a]]]), np.concatenate([whole, part]).astype(np.uint64)
 
 
 def without_repeated_strings(texts: DataFrame) -> DataFrame:
