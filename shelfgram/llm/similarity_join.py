@@ -11,8 +11,9 @@ shingle for each class, and pairs of frequent shingles of a class are indexed:
 similar documents then share a pair in some class.
 
 Documents that meet in the index are verified with their whole sets. They are
-first compared with one centre for each index entry; only those that stay in
-different components are compared with each other, so that large groups of
+first compared with one centre for each index entry. Two that stay in different
+components can be similar only if they share shingles that the centre lacks, or
+if one is smaller than it; only such pairs are compared, so that large groups of
 copies cost little more than their size.
 """
 
@@ -189,6 +190,41 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.where(_similar(common, F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
+def compared_with_centres(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """For members (centre, doc_id, component) of the entries of a centre: how many shingles
+    they have in common with it, whether they are similar to it, and their other shingles."""
+    middle = sets.select(F.col("doc_id").alias("centre"), F.col("size").alias("centre_size"), F.col("shared").alias("middle"))
+    both = members.join(sets.select("doc_id", "size", "held", "shared"), "doc_id").join(middle, "centre")
+    both = both.withColumn("rest", F.array_except("shared", "middle")).withColumn("common", F.col("held") - F.size("rest"))
+    near = _similar(F.col("common"), F.col("size"), F.col("centre_size")).alias("near")
+    return both.select("centre", "centre_size", "doc_id", "component", "size", "common", "rest", near)
+
+
+def still_possible(compared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a centre's members that could be similar and are not linked yet.
+
+    Two documents can have no more of the centre in common than each has of it. Where
+    that is too little, they also share a shingle that the centre lacks; these are rare
+    even among many near copies, and bring the pair together. Where it is enough and one
+    of the two is not similar to the centre, the other is smaller than the centre.
+    """
+    few = F.least("x.common", "y.common")
+    sizes = F.col("x.size"), F.col("y.size")
+    open_ = (F.col("x.component") != F.col("y.component")) & ~(F.col("x.near") & F.col("y.near"))
+
+    counts = compared.withColumn("others", F.size("rest"))
+    rest = counts.select("centre", "doc_id", "component", "size", "common", "near", "others", F.explode("rest").alias("shingle"))
+    by_shingle = rest.alias("x").join(rest.alias("y"), ["centre", "shingle"]).where(
+        open_ & (F.col("x.doc_id") < F.col("y.doc_id")) & _similar(few + F.least("x.others", "y.others"), *sizes)
+    )
+    counts = counts.drop("rest")
+    smaller = counts.where("size < centre_size")
+    by_size = counts.where("NOT near").alias("x").join(smaller.alias("y"), "centre").where(open_ & _similar(few, *sizes))
+
+    low, high = F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")
+    return by_shingle.select(low, high).union(by_size.select(low, high)).distinct()
+
+
 def near_duplicates(texts: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of each document (doc_id, text).
 
@@ -216,23 +252,16 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
     pairs = met.where(_can_be_similar("x", "y")).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     links = verified(pairs.distinct(), sets).checkpoint()
 
-    # Documents of an entry that are still apart are compared with each other.
+    # Documents of an entry that are still apart may be similar to each other.
     labels = connected_components(links)
-    placed = entries.join(labels, entries["doc_id"] == labels["id"], "left").select(
-        "entry", "doc_id", "size", "left", F.coalesce("component", "doc_id").alias("component")
-    )
-    spread = placed.groupBy("entry").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main")
-    )
-    apart = placed.join(spread.where("low < high").select("entry", "main"), "entry").checkpoint()
-    x, y = apart.where("component <> main").alias("x"), apart.alias("y")
-    rest = x.join(y, "entry").where(
-        (F.col("x.component") != F.col("y.component"))
-        & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-        & _can_be_similar("x", "y")
-    )
-    rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    more = verified(rest, sets).checkpoint()
+    placed = entries.join(labels, entries["doc_id"] == labels["id"], "left")
+    placed = placed.select("entry", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    spread = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = centres.select("entry", F.col("doc_id").alias("centre")).join(spread.where("low < high"), "entry")
+    members = placed.join(apart, "entry").select("centre", "doc_id", "component").distinct()
+    compared = compared_with_centres(members, sets).checkpoint()
+    near = compared.where("near AND doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
+    more = near.union(verified(still_possible(compared), sets)).checkpoint()
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 

@@ -1,11 +1,15 @@
 """Repeats and near duplicates against brute force over small texts."""
 
+import random
 import re
 
+import pytest
+
+from shelfgram.llm import similarity_join
 from shelfgram.llm.byte_repeats import repeated_strings, without_repeated_strings
 from shelfgram.llm.similarity_join import near_duplicates
 from shelfgram.llm.word_repeats import without_repeated_passages
-from tests.llm.helpers import documents, texts
+from tests.llm.helpers import documents, prose, texts
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -49,19 +53,43 @@ def test_places_of_a_repeat_hold_the_same_bytes(spark):
     assert found and all(len(v) == 1 for v in found.values())
 
 
-def test_groups_of_similar_documents(spark):
+def similar_groups(rows):
+    """The number of shingles and the group of each document, from comparing all pairs."""
     sets = {}
-    for doc, text in texts().items():
+    for doc, text in rows.items():
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[doc] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
     group = {d: d for d in sets}
+    links = [
+        (a, b) for a, x in sets.items() for b, y in sets.items() if x and y and 100 * len(x & y) >= 80 * len(x | y)
+    ]
     for _ in sets:
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    group[a] = group[b] = min(group[a], group[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(spark)).collect()}
-    assert got == {d: (len(s), group[d]) for d, s in sets.items()}
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {d: (len(s), group[d]) for d, s in sets.items()}
+
+
+def found_groups(spark, rows):
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(spark, rows)).collect()}
+
+
+def test_groups_of_similar_documents(spark):
+    assert found_groups(spark, texts()) == similar_groups(texts())
+
+
+@pytest.mark.parametrize("frequent", [1000, 20])
+def test_copies_that_resemble_each_other_more_than_the_original(spark, monkeypatch, frequent):
+    monkeypatch.setattr(similarity_join, "FREQUENT", frequent)
+    chance = random.Random(frequent)
+    original, rows = prose(7, 90).split(" "), {}
+    for i in range(150):
+        words = list(original)
+        for place in chance.sample(range(5, 90, 12), chance.randint(0, 5)):
+            words[place] = chance.choice(["", "left", "right", f"only{i}"])
+        rows[i] = " ".join(words)
+    want = similar_groups(rows)
+    assert 1 < len({g for _, g in want.values()}) < 150
+    assert found_groups(spark, rows) == want
 
 
 def test_empty_tables(spark):
