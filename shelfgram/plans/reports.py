@@ -114,6 +114,25 @@ def score_changes_between_days(spark: SparkSession, root: str, day_a=None, day_b
     )
 
 
+def class_weight_drift(spark: SparkSession, root: str, day_a=None, day_b=None) -> DataFrame:
+    """How far each class's weights moved from one day to the other, each fitted on its
+    own items: the sum of absolute changes (a missing weight is 0), and how many grams
+    are weighted on the later or the earlier day only. Scores of classes that moved
+    much can't be compared between the days."""
+    tables = InputTables(spark, root)
+    a, b = _two_days(tables, day_a, day_b)
+    before, after = (
+        DayTables(tables, day).fit.weights.select("class_id", "gram", F.col("tfidf").alias(name))
+        for day, name in ((a, "before"), (b, "after"))
+    )
+    change = F.abs(F.coalesce("after", F.lit(0.0)) - F.coalesce("before", F.lit(0.0)))
+    return before.join(after, ["class_id", "gram"], "full_outer").groupBy("class_id").agg(
+        F.sum(change).alias("abs_change"),
+        F.count(F.when(F.col("before").isNull(), 1)).alias("grams_gained"),
+        F.count(F.when(F.col("after").isNull(), 1)).alias("grams_lost"),
+    )
+
+
 def item_gram_weights(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Each item's distinct bigrams with their count in the name, their weight in
     the item's class (0.0 if none) and their contribution to the score."""

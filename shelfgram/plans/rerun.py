@@ -10,6 +10,8 @@ they differ from a fresh build.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from shelfgram.operators import weights
 from shelfgram.plans.daily import SCORE_COLUMNS, DayTables, daily_sql_ctes, score_fitted
 from shelfgram.sources import delimited
 from shelfgram.sources.lines import SAVED_ITEMS, SAVED_WEIGHTS, as_date, usable
-from shelfgram.sources.tables import InputTables, run_dir, save_and_load, save_table
+from shelfgram.sources.tables import InputTables, checkpointed, run_dir, save_and_load, save_table
 
 
 def saved_items(saved_lines: DataFrame) -> DataFrame:
@@ -42,10 +44,18 @@ def saved_weights(saved_lines: DataFrame) -> DataFrame:
 def score_saved_run(spark: SparkSession, root: str, run_date) -> DataFrame:
     """Score the saved items against the saved weights, nothing recomputed, and
     write the scores as tab-separated text, stamped with the run date."""
-    tables = InputTables(spark, root)
-    run_date = as_date(run_date)
-    saved = tables.saved_lines()
-    out = run_dir(spark, "score_saved_run", root, run_date)
+    return _score_saved(InputTables(spark, root).saved_lines(), as_date(run_date), run_dir(spark, "score_saved_run", root, run_date))
+
+
+def score_text_directories(spark: SparkSession, folder: str, run_date) -> DataFrame:
+    """:func:`score_saved_run` from the text directories themselves: the files in
+    ``skuInfo`` and ``TFIDFout`` under ``folder``, told apart by their directory."""
+    paths = [f"{folder.rstrip('/')}/{layout.source}" for layout in (SAVED_ITEMS, SAVED_WEIGHTS)]
+    saved = checkpointed(delimited.union_sources(spark, paths).withColumnRenamed("source", "dir"))
+    return _score_saved(saved, as_date(run_date), run_dir(spark, "score_text_directories", folder, run_date))
+
+
+def _score_saved(saved: DataFrame, run_date: _dt.date, out: str) -> DataFrame:
     items = saved_items(saved)
     scores = save_and_load(score_fitted(items, saved_weights(saved), run_date), f"{out}/scores")
     save_table(delimited.write_delimited(scores, f"{out}/scores_text", list(SCORE_COLUMNS)), f"{out}/scores_rejected")

@@ -40,6 +40,7 @@ def read_text_lines(
     paths: str | Sequence[str],
     compression: str | None = None,
     partition_filter: Column | None = None,
+    numbered: bool = True,
 ) -> DataFrame:
     """Lines of text files as a line table: directory partition columns, ``file``,
     ``line_no`` (0-based within its file) and ``line``.
@@ -49,11 +50,26 @@ def read_text_lines(
     is counted in parallel, the per-file offsets are summed over the (small)
     table of splits, and every line adds its offset to its place in its split.
     ``partition_filter`` prunes directories before the lines are numbered.
+    A job that needs no line numbers passes ``numbered=False``: ``line_no`` is
+    then null and the files are read once, without a shuffle.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = _reader(spark, compression).text(paths)
     if partition_filter is not None:
         raw = raw.where(partition_filter)
+    partition_cols = [c for c in raw.columns if c != "value"]
+    if not numbered:
+        return raw.select(
+            *partition_cols,
+            F.col("_metadata.file_name").alias("file"),
+            F.lit(None).cast("long").alias("line_no"),
+            F.col("value").alias("line"),
+        )
+    return _numbered(raw).select(*partition_cols, "file", "line_no", "line")
+
+
+def _numbered(raw: DataFrame) -> DataFrame:
+    """Lines of a text scan with ``_path``, ``file``, ``line_no`` and ``line``."""
     located = raw.select(
         "*",
         F.col("_metadata.file_path").alias("_path"),
@@ -72,14 +88,8 @@ def read_text_lines(
             F.sum("_lines").over(Window.partitionBy("_path").orderBy("_block")) - F.col("_lines")
         ).alias("_offset"),
     )
-    numbered = located.join(offsets, ["_path", "_block"])
-    partition_cols = [c for c in raw.columns if c != "value"]
-    return numbered.select(
-        *partition_cols,
-        "file",
-        (F.col("_offset") + F.col("_seq") - F.col("_first")).alias("line_no"),
-        F.col("value").alias("line"),
-    )
+    line_no = F.col("_offset") + F.col("_seq") - F.col("_first")
+    return located.join(offsets, ["_path", "_block"]).withColumn("line_no", line_no).withColumnRenamed("value", "line")
 
 
 def read_delimited(
@@ -203,10 +213,6 @@ def write_delimited(
 
 def union_sources(spark: SparkSession, paths: Sequence[str], compression: str | None = None) -> DataFrame:
     """Read several directories as one UNION ALL of lines, tagging each line with
-    the name of the directory it came from (``source``) and its file."""
-    raw = _reader(spark, compression).text(list(paths))
-    return raw.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1).alias("source"),
-        F.col("_metadata.file_name").alias("file"),
-        F.col("value").alias("line"),
-    )
+    the name of the directory it came from (``source``), its file and its number there."""
+    lines = _numbered(_reader(spark, compression).text(list(paths)))
+    return lines.select(F.regexp_extract("_path", r"([^/]+)/[^/]+$", 1).alias("source"), "file", "line_no", "line")

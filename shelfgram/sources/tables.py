@@ -47,15 +47,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def for_fan_out(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash ``df`` on ``keys`` into the session's shuffle partition count before
-    a step that multiplies its rows (n-grams of long texts, a join to every
-    class). Adaptive execution sizes partitions by the bytes shuffled, so a
-    small input that is about to explode would otherwise be merged into a few
-    tasks; an explicit partition count is kept as it is."""
-    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
-
-
 class InputTables:
     """Read access to the input tables under ``root``."""
 

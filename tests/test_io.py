@@ -77,8 +77,13 @@ def test_partition_filters_skip_other_days_and_closed_stock(spark):
     assert [r.item_id for r in usable(day, CATALOG).collect()] == ["30"]
     stock = delimited.read_text_lines(spark, f"{root}/stock")
     assert [r.item_id for r in open_stock_rows(stock).collect()] == ["30"]
-    plan = snapshot_day(spark.read.text(f"{root}/catalog"), DAY)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(dt" in plan
+    only = delimited.read_text_lines(spark, f"{root}/catalog", partition_filter=F.col("dt") == F.lit(DAY))
+    unnumbered = snapshot_day(delimited.read_text_lines(spark, f"{root}/catalog", numbered=False), DAY)
+    assert [r.line_no for r in only.collect()] == [0] and [r.line_no for r in unnumbered.collect()] == [None]
+    for lines in (only, unnumbered):
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "FileScan" in line]
+        assert scans and all("PartitionFilters: [isnotnull(dt" in line for line in scans)
 
 
 def test_lzo_round_trip_ignores_index_files(spark):
@@ -93,6 +98,16 @@ def test_lzo_round_trip_ignores_index_files(spark):
     assert all(r.file.endswith(".lzo") for r in back)
 
 
+def test_compressed_fields_by_position(spark):
+    path = os.path.join(scratch(), "c")
+    write_lines(spark, path, ["10\t\t0.5", "11\tab\t-4.5E-5\t", "short"], compression="lzo")
+    columns = [("weight", 2, "double"), ("gram", 1)]
+    got = delimited.read_compressed(spark, path, columns, on_malformed="drop").collect()
+    assert sorted(map(tuple, got)) == [(-4.5e-5, "ab"), (0.5, "")]
+    with pytest.raises(Exception, match="fewer than 3 fields"):
+        delimited.read_compressed(spark, path, columns).count()
+
+
 def test_line_numbers_of_plain_text(spark):
     root = scratch()
     write_lines(spark, f"{root}/t", ["a", "b\rstill b", "c"])
