@@ -103,7 +103,8 @@ class SuffixArray:
         at = starts[segment] + offset
         left = (lengths[segment] - offset).astype(np.uint8)
         rows = sliding_window_view(np.append(data, np.zeros(LONGEST, np.uint8)), LONGEST)[at]
-        rows *= np.arange(LONGEST, dtype=np.uint8) < left[:, None]
+        for i in range(0, len(rows), 1 << 15):
+            rows[i : i + (1 << 15)] *= np.arange(LONGEST, dtype=np.uint8) < left[i : i + (1 << 15), None]
         order = np.lexsort(rows.view(">u8").T[::-1]) if len(rows) else np.zeros(0, int)
         common = np.zeros(max(0, len(order) - 1), np.int64)
         for i in range(0, len(common), 1 << 15):
