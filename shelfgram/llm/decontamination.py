@@ -1,10 +1,10 @@
 """Finding benchmark passages in training documents, a few words exchanged or not.
 
-A spaced seed hashes some words of a window and ignores the others. The three
-masks here ignore every third word each, in turn, so a window in which one word
-was exchanged still shares a seed with the benchmark. Where seeds meet, the
-document and the benchmark item are laid side by side and the words around the
-seed are compared.
+A spaced seed hashes some words of a window and ignores the others. Whatever words
+of a passage were exchanged, as long as more than two thirds are equal, it shares a
+seed with the benchmark by one of the masks here. Where seeds meet, the document and
+the benchmark item are laid side by side and the words around the seed are compared.
+Items too short for that are looked up whole, word for word.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from shelfgram.llm.texts import FOLDED_BYTE_CODES, LETTERS_DIGITS, Block, blocks, documents, id_texts, mix
 
-#: Words in a seed's window; 1 marks a word that counts.
-MASKS = ("011011011011", "101101101101", "110110110110")
-SPAN = len(MASKS[0])
-#: Fewest words of an overlap; a shorter benchmark item must be found whole.
+#: Items of fewer words are found only whole and unchanged.
+EXACT_BELOW = 12
+#: Words in a seed's window; 1 marks a word that counts. Any EXACT_BELOW or more words
+#: of which over two thirds are equal hold a window of one of these with equal words.
+MASKS = ("10111", "1100101", "111001")
+#: Fewest words of an overlap, unless the item is found whole.
 MIN_OVERLAP = 13
 #: What a differing word costs an overlap, where an equal one adds 1.
 MISMATCH = -2
@@ -31,21 +33,17 @@ PASS_WORDS = 250_000
 #: Bits of the table that rules out most windows at once.
 _TABLE_BITS = 22
 
-_WEIGHTS = mix(np.arange(1, SPAN + 1, dtype=np.uint64)) | np.uint64(1)
+_WEIGHTS = mix(np.arange(1, EXACT_BELOW + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def seeds(words: np.ndarray) -> np.ndarray:
-    """A hash for each mask (rows) and each window of SPAN words (columns)."""
-    n = max(0, len(words) - SPAN + 1)
-    out = np.zeros((len(MASKS), n), np.uint64)
-    for k in range(SPAN if n else 0):
-        part = words[k : k + n] * _WEIGHTS[k]
-        for row, mask in zip(out, MASKS):
-            if mask[k] == "1":
-                row += part
-    for i, row in enumerate(out):
-        out[i] = mix(row + np.uint64(i))
-    return out
+def seeds(words: np.ndarray, mask: str) -> np.ndarray:
+    """A hash of the words that count in each window of the mask."""
+    n = max(0, len(words) - len(mask) + 1)
+    out = np.full(n, int(mask, 2), np.uint64)
+    for k, counts in enumerate(mask):
+        if counts == "1":
+            out += words[k : k + n] * _WEIGHTS[k]
+    return mix(out)
 
 
 @dataclass
@@ -55,6 +53,7 @@ class Passages:
     items: np.ndarray
     words: np.ndarray
     edges: np.ndarray
+    masks: list[str]
     seeds: np.ndarray
     places: np.ndarray
     table: np.ndarray
@@ -62,21 +61,30 @@ class Passages:
     @classmethod
     def of(cls, block: Block) -> Passages:
         words, edges = block.word_hashes(FOLDED_BYTE_CODES), block.words[2]
-        found = seeds(words)
-        item = np.searchsorted(edges, np.arange(found.shape[1]), "right") - 1
-        inside = np.flatnonzero(np.arange(found.shape[1]) + SPAN <= edges[item + 1])
-        keys, places = found[:, inside].ravel(), np.tile(inside, len(MASKS))
+        size = np.diff(edges)
+        short = np.unique(size[(size > 0) & (size < EXACT_BELOW)])
+        masks = [*MASKS, *("1" * n for n in short.tolist())]
+        item = np.repeat(np.arange(len(size)), size)
+        keys, places = [], []
+        for mask in masks:
+            found = seeds(words, mask)
+            own = item[: len(found)]
+            fits = size[own] >= EXACT_BELOW if mask in MASKS else size[own] == len(mask)
+            inside = np.flatnonzero(fits & (np.arange(len(found)) + len(mask) <= edges[own + 1]))
+            keys.append(found[inside])
+            places.append(inside)
+        keys, places = np.concatenate(keys), np.concatenate(places)
         order = np.argsort(keys, kind="stable")
         table = np.zeros(1 << _TABLE_BITS, bool)
         table[keys >> np.uint64(64 - _TABLE_BITS)] = True
-        return cls(block.ids, words, edges, keys[order], places[order], table)
+        return cls(block.ids, words, edges, masks, keys[order], places[order], table)
 
-    def overlaps(self, words: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """Document index, item index, the overlap's first word in the document, its
-        words and how many of them are equal: the best overlap of each alignment."""
-        found = seeds(words)
+    def _meetings(self, words: np.ndarray, edges: np.ndarray) -> set[tuple[int, int, int]]:
+        """Document index, item index and shift of the alignments that share a seed; of a
+        short item only the first in each document."""
         meet = set()
-        for row in found:
+        for mask in self.masks:
+            row = seeds(words, mask)
             at = np.flatnonzero(self.table[row >> np.uint64(64 - _TABLE_BITS)])
             low, high = (np.searchsorted(self.seeds, row[at], side) for side in ("left", "right"))
             n = high - low
@@ -85,9 +93,19 @@ class Passages:
             place = self.places[low + nth]
             doc = np.searchsorted(edges, at, "right") - 1
             item = np.searchsorted(self.edges, place, "right") - 1
-            ok = at + SPAN <= edges[doc + 1]
-            meet.update(zip(doc[ok].tolist(), item[ok].tolist(), (at - place)[ok].tolist()))
-        for doc, item, shift in sorted(meet):
+            ok = at + len(mask) <= edges[doc + 1]
+            found = np.stack([doc, item, at - place])[:, ok]
+            if mask not in MASKS:
+                found = found[:, np.unique(found[:2], axis=1, return_index=True)[1]]
+            meet.update(zip(*found.tolist()))
+        return meet
+
+    def overlaps(self, words: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Document index, item index, the overlap's first word in the document, its
+        words and how many of them are equal: the best overlap of each alignment, or the
+        whole item where that is too short but over two thirds of the item are equal."""
+        for doc, item, shift in sorted(self._meetings(words, edges)):
+            size = self.edges[item + 1] - self.edges[item]
             start = max(self.edges[item], edges[doc] - shift)
             stop = min(self.edges[item + 1], edges[doc + 1] - shift)
             equal = self.words[start:stop] == words[start + shift : stop + shift]
@@ -95,9 +113,13 @@ class Passages:
             gain = sums - np.minimum.accumulate(sums)
             last = int(gain.argmax())
             first = int(np.flatnonzero(sums[: last + 1] == sums[: last + 1].min())[-1])
-            if last - first >= min(MIN_OVERLAP, self.edges[item + 1] - self.edges[item]):
-                at = int(start + first + shift - edges[doc])
-                yield doc, item, at, last - first, int(equal[first:last].sum())
+            if last - first < MIN_OVERLAP:
+                least = 1 if size >= EXACT_BELOW else size
+                if len(equal) < size or sums[-1] < least:
+                    continue
+                first, last = 0, len(equal)
+            at = int(start + first + shift - edges[doc])
+            yield doc, item, at, last - first, int(equal[first:last].sum())
 
 
 def benchmark_overlaps(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -106,9 +128,9 @@ def benchmark_overlaps(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     words, and how many are equal.
 
     Words are runs of letters and digits, upper and lower case alike. Null and empty
-    texts overlap with nothing, and neither do items of fewer than SPAN words, which
-    ordinary prose could repeat. The benchmark is read in runs of PASS_WORDS words and
-    the documents are passed over once for each, so neither has to fit anywhere.
+    texts overlap with nothing. Items of fewer than EXACT_BELOW words must be found whole
+    and unchanged, be it a single word. The benchmark is read in runs of PASS_WORDS words
+    and the documents are passed over once for each, so neither has to fit anywhere.
     """
     texts = id_texts(texts)
     items = benchmark.select(F.col("item_id").cast("long").alias("doc_id"), "text").where("text IS NOT NULL")
