@@ -21,6 +21,8 @@ from shelfgram.llm.texts import give_back, id_texts, in_small_batches, mix
 
 #: The language of texts without a letter.
 UNDETERMINED = "und"
+#: Least share of a text's trigrams that its language must hold to count as known.
+LEAST_SHARE = 0.1
 #: Characters read at a time.
 SLICE_CHARS = 1 << 18
 
@@ -104,9 +106,9 @@ class LanguageFilters:
         size = np.uint64(len(self.slots))
         return [(grams >> np.uint64(21 * k)) % size for k in range(self.hashes)]
 
-    def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
-        """The language and a score from 0 to 1 of each text: its language's share of
-        the corrected counts of all languages."""
+    def _counts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The corrected counts of each language (rows) in each text, the number of the
+        text's trigrams, and whether it has a letter."""
         grams, owner, lettered = _trigrams(texts)
         places = self._places(grams)
         total = np.bincount(owner, minlength=len(texts))
@@ -120,6 +122,17 @@ class LanguageFilters:
                 hits = np.bincount(owner[(masks & bit) != 0], minlength=len(texts))
                 mistaken = np.mean((self.slots[:, word] & bit) != 0) ** self.hashes
                 counts[i] = np.maximum(0, hits - mistaken * total) / max(1e-9, 1 - mistaken)
+        return counts, total, lettered
+
+    def known(self, texts: list[str]) -> np.ndarray:
+        """Whether a language holds LEAST_SHARE of a text's trigrams or more."""
+        counts, total, _ = self._counts(texts)
+        return (total > 0) & (counts.max(axis=0, initial=0) >= LEAST_SHARE * total)
+
+    def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
+        """The language and a score from 0 to 1 of each text: its language's share of
+        the corrected counts of all languages."""
+        counts, _, lettered = self._counts(texts)
         if not self.languages:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts)
         best = counts.argmax(axis=0)
@@ -172,14 +185,13 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
 
 def in_known_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """The documents, with all their columns, whose language is not `und`."""
+    """The documents, with all their columns, in a language that the filters hold. Texts
+    without a letter, and those in which hardly a trigram is known, are left out."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in _slices(batch.column("text").to_pylist()):
-                langs, _ = filters.predict(texts)
-                known = pa.array([lang != UNDETERMINED for lang in langs], pa.bool_())
-                yield batch.slice(first, len(texts)).filter(known)
+                yield batch.slice(first, len(texts)).filter(pa.array(filters.known(texts)))
 
     return in_small_batches(documents).mapInArrow(keep, documents.schema)
 
