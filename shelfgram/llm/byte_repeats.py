@@ -3,18 +3,19 @@
 Windows of LEAST bytes that follow each other mostly hold the same anchor, the short
 string in them with the smallest hash, and make one segment. Equal windows have
 equal anchors, so only segments whose anchor several documents have can repeat
-anything, and all segments of an anchor meet in one part.
+anything, and all segments of an anchor meet in one part. A part compares them in slices
+of whole anchors, so that its memory does not grow with its size.
 
 A part sorts the suffixes of its segments and measures the common prefix of each
 with the next. One scan with a stack turns these lengths into the tree of intervals
 of suffixes that share a prefix. An interval whose suffixes are preceded by
 different bytes cannot be extended to the left: it is a maximal repeat, with all
-its places. The outermost intervals tell which bytes an earlier document has.
+its places. Every string that repeats lies in one with the same places, so maximal
+repeats tell which bytes an earlier document has.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,8 +39,10 @@ PART_BYTES = 6 << 20
 #: Parts of the segments for each part of the texts.
 FINER = 8
 
-_PLACE_BITS = 30
-_SEGMENTS = "part int, docs binary, starts binary, counts binary, lengths binary, bytes binary"
+#: Suffixes that are sorted at a time, if the anchors allow it.
+SLICE = 200_000
+
+_SEGMENTS = "part int, docs binary, starts binary, counts binary, lengths binary, slices binary, bytes binary"
 
 
 def segments(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -48,23 +51,22 @@ def segments(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     if n < LEAST:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     at = np.arange(n - ANCHOR + 1)
-    hashes = span_hashes(BYTE_CODES[block.data], at, at + ANCHOR)
-    low = hashes >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | (at & ((1 << _PLACE_BITS) - 1)).astype(np.uint64)
+    low = span_hashes(BYTE_CODES[block.data], at, at + ANCHOR)
     width = 1
     while width < ANCHORS:  # the least of the anchors in each window
         step = min(width, ANCHORS - width)
         low = np.minimum(low[:-step], low[step:])
         width += step
-    anchor = (low & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
-    at = np.arange(len(anchor))
-    doc = np.repeat(np.arange(len(block.ids)), np.diff(block.edges))[: len(anchor)]
+    at = np.arange(len(low))
+    doc = np.repeat(np.arange(len(block.ids)), np.diff(block.edges))[: len(low)]
     inside = at + LEAST <= block.edges[doc + 1]
-    first = inside.copy()
-    first[1:] &= (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
-    last = inside.copy()
-    last[:-1] &= (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1]) | ~inside[1:]
-    start, stop = np.flatnonzero(first), np.flatnonzero(last)
-    return doc[start], start, stop - start + LEAST, hashes[anchor[start]]
+    new = np.ones(len(low), bool)
+    new[1:] = (low[1:] != low[:-1]) | (doc[1:] != doc[:-1])
+    # Text that repeats itself can keep its anchor for long; such stretches are cut.
+    new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % (LONGEST - LEAST + 1) == 0
+    start = np.flatnonzero(new & inside)
+    stop = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True))
+    return doc[start], start, stop - start + LEAST, low[start]
 
 
 def prefix_intervals(common: np.ndarray, least: int = LEAST) -> Iterator[tuple[int, int, int]]:
@@ -117,6 +119,15 @@ class SuffixArray:
         return cls(segment[order], offset[order], before[order], common)
 
 
+def maximal_repeats(suffixes: SuffixArray) -> list[tuple[int, int, int]]:
+    """The intervals whose suffixes are preceded by different bytes, or start a segment."""
+    if not len(suffixes.before):
+        return []
+    changes = np.append(0, np.cumsum(suffixes.before[1:] != suffixes.before[:-1])).tolist()
+    starts = (suffixes.before == -1).tolist()
+    return [i for i in prefix_intervals(suffixes.common) if changes[i[1]] != changes[i[2]] or starts[i[1]]]
+
+
 @dataclass
 class Segments:
     """Different segments of a part, and the documents and places that each was found at."""
@@ -129,26 +140,44 @@ class Segments:
     owner_start: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> Segments:
+    def slices(cls, table: pa.Table) -> Iterator[Segments]:
+        """The segments of a part, some whole anchors at a time."""
         give_back()
-        columns = [[np.zeros(0, t)] for t in ("<i8", "<i4", "<i4", "u1", "u1")]
-        for column, name, kind in zip(columns, ("docs", "starts", "counts", "lengths", "bytes"), ("<i8", "<i4", "<i4", "u1", "u1")):
-            column += [np.frombuffer(v.as_py(), kind) for v in table.column(name)]
-        docs, places, counts, lengths, data = map(np.concatenate, columns)
+        types = {"docs": "<i8", "starts": "<i4", "counts": "<i4", "lengths": "u1", "slices": "u1", "bytes": "u1"}
+        columns = [np.concatenate([np.zeros(0, t), *(np.frombuffer(v.as_py(), t) for v in table.column(n))]) for n, t in types.items()]
+        docs, places, counts, lengths, slices, data = columns
         lengths = lengths.astype(np.int64)
         starts = np.cumsum(lengths) - lengths
-        order, first, group = grouped(span_hashes(BYTE_CODES[data], starts, starts + lengths))
-        same = np.empty(len(starts), np.int64)
-        same[order] = group
-        one = order[first]
-        return cls(data, starts[one], lengths[one], same[np.repeat(np.arange(len(starts)), counts)], docs, places.astype(np.int64))
-
-
-def _packed_segments(data: np.ndarray, docs, places, starts, lengths, part) -> pa.RecordBatch:
+        owners = np.cumsum(counts) - counts
+        sizes = np.cumsum(np.bincount(slices, lengths - LEAST + 1, 256))
+        of_slice = (np.maximum(sizes - 1, 0) // SLICE).astype(np.int64)[slices]
+        for number in np.unique(of_slice):
+            own = np.flatnonzero(of_slice == number)
+            order, first, group = grouped(_hashes(data, starts[own], lengths[own]))
+            same = np.empty(len(own), np.int64)
+            same[order] = group
+            one = own[order[first]]
+            count = counts[own]
+            owner = np.repeat(owners[own] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+            yield cls(data, starts[one], lengths[one], np.repeat(same, count), docs[owner], places[owner].astype(np.int64))
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each segment; segments lie one after the other."""
+    out = np.zeros(len(starts), np.uint64)
+    for i in range(0, len(starts), 1 << 11):
+        start, length = starts[i : i + (1 << 11)], lengths[i : i + (1 << 11)]
+        at = np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())
+        own = np.cumsum(length) - length
+        out[i : i + (1 << 11)] = span_hashes(BYTE_CODES[data[at]], own, own + length)
+    return out
+
+
+def _packed_segments(data: np.ndarray, docs, places, starts, lengths, part, slices) -> pa.RecordBatch:
     """Rows of _SEGMENTS; equal segments are sent once, with all their places."""
-    same = span_hashes(BYTE_CODES[data], starts, starts + lengths)
+    same = _hashes(data, starts, lengths)
     order = np.lexsort((same, part))
-    docs, places, starts, lengths, part, same = (x[order] for x in (docs, places, starts, lengths, part, same))
+    docs, places, starts, lengths, part, slices, same = (x[order] for x in (docs, places, starts, lengths, part, slices, same))
     new = np.ones(len(docs), bool)
     new[1:] = (part[1:] != part[:-1]) | (same[1:] != same[:-1])
     first = np.flatnonzero(new)
@@ -159,11 +188,11 @@ def _packed_segments(data: np.ndarray, docs, places, starts, lengths, part) -> p
         own = slice(first[a], first[b] if b < len(first) else len(docs))
         size = lengths[first[a:b]]
         at = np.repeat(starts[first[a:b]] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        arrays = docs[own].astype("<i8"), places[own].astype("<i4"), counts[a:b].astype("<i4"), size.astype("u1"), data[at]
+        arrays = docs[own].astype("<i8"), places[own].astype("<i4"), counts[a:b].astype("<i4"), size.astype("u1"), slices[first[a:b]], data[at]
         rows.append((int(part[first[a]]), *(x.tobytes() for x in arrays)))
-    names = ["part", "docs", "starts", "counts", "lengths", "bytes"]
+    names = ["part", "docs", "starts", "counts", "lengths", "slices", "bytes"]
     return pa.RecordBatch.from_arrays(
-        [pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(6)], names
+        [pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(len(names))], names
     )
 
 
@@ -182,14 +211,14 @@ def _repeated_segments(texts: DataFrame, parts: int) -> DataFrame:
     def extend(own: pa.Table, flags: pa.Table) -> pa.Table:
         told = Told(*unpacked(flags, width=6), width=6)
         data, _ = text_bytes(own.column("text"))
-        found = [(np.zeros(0, np.int64),) * 5]
+        found = [(*(np.zeros(0, np.int64),) * 5, np.zeros(0, np.uint8))]
         base = 0
         for block in blocks(iter(own.combine_chunks().to_batches())):
             doc, start, length, hashes = segments(block)
             shared = told(block.ids[doc], hashes)
             doc, start = doc[shared], start[shared]
             part = part_of(hashes[shared], FINER * parts)
-            found.append((block.ids[doc], start - block.edges[doc], start + base, length[shared], part))
+            found.append((block.ids[doc], start - block.edges[doc], start + base, length[shared], part, hashes[shared].astype(np.uint8)))
             base += len(block.data)
         return pa.Table.from_batches([_packed_segments(data, *map(np.concatenate, zip(*found)))])
 
@@ -208,17 +237,16 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     parts = part_count(texts, PART_BYTES)
 
     def groups(table: pa.Table) -> pa.Table:
-        own = Segments.of(table)
-        suffixes = SuffixArray.of(own.data, own.starts, own.lengths)
-        part, found = table.column("part")[0].as_py(), []
-        order = np.argsort(own.owner_segment, kind="stable")
-        edges = np.searchsorted(own.owner_segment[order], np.arange(len(own.starts) + 1))
-        for number, (length, low, high) in enumerate(prefix_intervals(suffixes.common)):
-            before = suffixes.before[low : high + 1]
-            if before.min() != before.max() or before[0] == -1:
+        number, found = table.column("part")[0].as_py() << 32, []
+        for own in Segments.slices(table):
+            suffixes = SuffixArray.of(own.data, own.starts, own.lengths)
+            order = np.argsort(own.owner_segment, kind="stable")
+            edges = np.searchsorted(own.owner_segment[order], np.arange(len(own.starts) + 1))
+            for length, low, high in maximal_repeats(suffixes):
+                number += 1
                 for segment, offset in zip(suffixes.segment[low : high + 1], suffixes.offset[low : high + 1]):
                     mine = order[edges[segment] : edges[segment + 1]]
-                    found += [((part << 32) + number, length, int(own.owner_doc[i]), int(own.owner_start[i] + offset)) for i in mine]
+                    found += [(number, length, int(own.owner_doc[i]), int(own.owner_start[i] + offset)) for i in mine]
         columns = zip(*found) if found else [[]] * 4
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["repeat", "length", "doc_id", "start"])
 
@@ -229,39 +257,44 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
 def held_earlier(own: Segments) -> tuple[np.ndarray, np.ndarray]:
     """Document and place (first byte << 32 | byte after the last) of each run of bytes
     that lies in strings which a document with a smaller id has too."""
-    if not len(own.starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    suffixes = SuffixArray.of(own.data, own.starts, own.lengths)
     least = np.full(len(own.starts), np.iinfo(np.int64).max)
     np.minimum.at(least, own.owner_segment, own.owner_doc)
-    earliest = least[suffixes.segment]
-    outer = -1
-    for _, low, high in reversed(list(prefix_intervals(suffixes.common))):
-        if outer < 0 or high < outer:  # not inside the interval before
-            earliest[low : high + 1] = earliest[low : high + 1].min()
-            outer = low
-    count = own.lengths - LEAST + 1
-    base = np.cumsum(count) - count
-    first = np.empty(len(earliest), np.int64)  # the earliest document by segment and offset
-    first[base[suffixes.segment] + suffixes.offset] = earliest
-
-    # A document that is not the first with a segment loses all of it; only the first
-    # ones are judged window by window.
+    suffixes = SuffixArray.of(own.data, own.starts, own.lengths)
+    docs = least[suffixes.segment]
+    # How far each suffix repeats what an earlier document has: outer intervals come first,
+    # and the longer repeats inside them replace what they say.
+    reach = np.zeros(len(docs), np.int64)
+    for length, low, high in reversed(maximal_repeats(suffixes)):
+        places = docs[low : high + 1]
+        reach[low : high + 1][places > places.min()] = length
+    ends = np.cumsum(own.lengths)
+    base = ends - own.lengths
+    found = np.flatnonzero(reach)
+    start = base[suffixes.segment[found]] + suffixes.offset[found]
+    covered = np.zeros(int(own.lengths.sum()) + 1, np.int64)
+    np.add.at(covered, start, 1)
+    np.add.at(covered, start + reach[found], -1)
+    gone = np.append(np.cumsum(covered)[:-1] > 0, False)
+    starts, stops = gone[:-1].copy(), gone[:-1].copy()
+    starts[1:] &= ~gone[:-2]
+    stops &= ~gone[1:]
+    starts[base] = gone[base]
+    stops[ends - 1] = gone[ends - 1]
+    first, last = np.flatnonzero(starts), np.flatnonzero(stops) + 1
+    edges = np.searchsorted(first, np.append(base, len(gone)))
+
+    # A document that is not the first with a segment loses all of it; the first one loses
+    # what repeats in other segments, at each place where it has this one.
     later = own.owner_doc > least[own.owner_segment]
     places = own.owner_start[later]
-    docs = own.owner_doc[later]
     whole = places << 32 | (places + own.lengths[own.owner_segment[later]])
-
     segment, doc, place = (x[~later] for x in (own.owner_segment, own.owner_doc, own.owner_start))
-    owner = np.repeat(np.arange(len(segment)), count[segment])
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(count[segment]) - count[segment], count[segment])
-    gone = first[base[segment[owner]] + offset] < doc[owner]
-    starts, stops = gone.copy(), gone.copy()
-    starts[1:] &= ~gone[:-1] | (owner[1:] != owner[:-1])
-    stops[:-1] &= ~gone[1:] | (owner[1:] != owner[:-1])
-    a, b = np.flatnonzero(starts), np.flatnonzero(stops)
-    part = (place[owner[a]] + offset[a]) << 32 | (place[owner[a]] + offset[b] + LEAST)
-    return np.concatenate([docs, doc[owner[a]]]), np.concatenate([whole, part]).astype(np.uint64)
+    count = edges[segment + 1] - edges[segment]
+    owner = np.repeat(np.arange(len(segment)), count)
+    run = np.repeat(edges[segment] - (np.cumsum(count) - count), count) + np.arange(len(owner))
+    move = place[owner] - base[segment[owner]]
+    some = (first[run] + move) << 32 | (last[run] + move)
+    return np.concatenate([own.owner_doc[later], doc[owner]]), np.concatenate([whole, some]).astype(np.uint64)
 
 
 def without_repeated_strings(texts: DataFrame) -> DataFrame:
@@ -276,7 +309,8 @@ def without_repeated_strings(texts: DataFrame) -> DataFrame:
     texts = id_texts(texts)
 
     def compare(table: pa.Table) -> pa.Table:
-        docs, places = held_earlier(Segments.of(table))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64)), *map(held_earlier, Segments.slices(table))]
+        docs, places = map(np.concatenate, zip(*found))
         return pa.Table.from_batches([packed(document_part(docs, parts), docs, places)])
 
     def remove(own: pa.Table, flags: pa.Table) -> pa.Table:

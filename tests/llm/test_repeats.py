@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfgram.llm import similarity_join
+from shelfgram.llm import byte_repeats, similarity_join
 from shelfgram.llm.byte_repeats import repeated_strings, without_repeated_strings
 from shelfgram.llm.similarity_join import near_duplicates
 from shelfgram.llm.word_repeats import without_repeated_passages
@@ -32,10 +34,21 @@ def test_words_of_earlier_documents_go(spark):
     assert got == want and any(n for _, n, _ in want.values())
 
 
-def test_bytes_of_earlier_documents_go(spark):
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeated_strings(documents(spark)).collect()}
+def periodic_texts():
+    """Texts that repeat themselves, and parts of them between other words."""
+    chance = random.Random(8)
+    rows = {}
+    for i in range(60):
+        unit = "".join(chance.choice("ab=") for _ in range(chance.choice([1, 2, 7, 33, 90])))
+        rows[i] = prose(i, chance.randrange(4)) + unit * chance.randrange(1, 1 + 400 // len(unit)) + prose(i % 5, chance.randrange(9))
+    return rows
+
+
+@pytest.mark.parametrize("rows", [texts(), periodic_texts(), periodic_texts() | texts()])
+def test_bytes_of_earlier_documents_go(spark, rows):
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeated_strings(documents(spark, rows)).collect()}
     seen, want = {}, {}
-    for doc, text in sorted(texts().items()):
+    for doc, text in sorted(rows.items()):
         data = (text or "").encode()
         gone = covered(data, 50, seen, doc)
         runs = len(re.findall("1+", "".join("01"[g] for g in gone)))
@@ -43,6 +56,23 @@ def test_bytes_of_earlier_documents_go(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("size", [40, 200_000])
+def test_slices_of_a_part_find_the_same(monkeypatch, size):
+    monkeypatch.setattr(byte_repeats, "SLICE", size)
+    rows = periodic_texts()
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(rows), "text": list(rows.values())})
+    (block,) = byte_repeats.blocks(iter([batch]))
+    doc, start, length, anchors = byte_repeats.segments(block)
+    found = block.ids[doc], start - block.edges[doc], start, length, np.zeros(len(doc), int), anchors.astype(np.uint8)
+    part = pa.Table.from_batches([byte_repeats._packed_segments(block.data, *found)])
+    gone = {i: np.zeros(len(text.encode()), bool) for i, text in rows.items()}
+    for own in byte_repeats.Segments.slices(part):
+        for i, place in zip(*byte_repeats.held_earlier(own)):
+            gone[i][int(place) >> 32 : int(place) & 0xFFFFFFFF] = True
+    seen = {}
+    assert all(gone[i].tolist() == covered(text.encode(), 50, seen, i) for i, text in rows.items())
+
+
 def test_places_of_a_repeat_hold_the_same_bytes(spark):
     rows = {k: v for k, v in texts().items() if k < 60}
     found = {}
