@@ -15,10 +15,12 @@ pairs that passed, so ids sharing one name never multiply the candidates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgram.functions.text import char_ngrams
+from shelfgram.operators.components import connected_components
+from shelfgram.sources.tables import checkpointed
 
 
 def minhash_bands(names: DataFrame, n: int = 2, bands: int = 10, rows: int = 5) -> DataFrame:
@@ -71,6 +73,47 @@ def similar_name_pairs(
     return scored.where(F.col("jaccard") >= threshold)
 
 
+def similar_name_links(
+    items: DataFrame, n: int = 2, threshold: float = 0.8, bands: int = 20, rows: int = 4, near: int = 3
+) -> DataFrame:
+    """(class_id, name_a, name_b): links that hold similar names of a class together.
+
+    Names of a bucket are not paired with each other: each is compared with the bucket's
+    first name and with the ``near`` names before it in the order of the bucket, so links
+    grow with the names. Similar names meet in many buckets, each with another first name.
+    Every link has an exact Jaccard similarity of at least ``threshold``.
+    """
+    keyed = minhash_bands(items, n, bands, rows)
+    bucket = Window.partitionBy("class_id", "band", "bucket").orderBy("name")
+    other = F.struct("name", "grams")
+    others = [F.first(other).over(bucket), *(F.lag(other, i).over(bucket) for i in range(1, near + 1))]
+    keyed = keyed.withColumn("_others", F.array_distinct(F.array(*others)))
+    pairs = keyed.select("class_id", "name", "grams", F.explode("_others").alias("_o"))
+    similar = (F.col("_o.name") < F.col("name")) & (jaccard("grams", "_o.grams") >= threshold)
+    return pairs.where(similar).select("class_id", F.col("_o.name").alias("name_a"), F.col("name").alias("name_b")).distinct()
+
+
+def listing_groups(items: DataFrame, n: int = 2, threshold: float = 0.8) -> DataFrame:
+    """(class_id, item_id, group_id, n_items): item ids of a class whose names are near
+    duplicates, chained into groups of two ids or more and named by the smallest id.
+
+    An id that shares its name with many others is linked to the first of them only.
+    Names without n-grams link nothing.
+    """
+    ids = items.select("class_id", "name", "item_id").where(F.size(char_ngrams("name", n)) > 0).distinct()
+    ids = checkpointed(ids)
+    first = ids.groupBy("class_id", "name").agg(F.min("item_id").alias("_first"))
+    same = ids.join(first, ["class_id", "name"]).select("class_id", F.col("item_id").alias("a"), F.col("_first").alias("b"))
+    a = first.select("class_id", F.col("name").alias("name_a"), F.col("_first").alias("a"))
+    b = first.select("class_id", F.col("name").alias("name_b"), F.col("_first").alias("b"))
+    names = similar_name_links(ids, n, threshold).join(a, ["class_id", "name_a"]).join(b, ["class_id", "name_b"])
+    groups = connected_components(same.unionByName(names.select("class_id", "a", "b")), ["class_id"])
+    sizes = groups.groupBy("class_id", "component").agg(F.count("*").alias("n_items"))
+    return groups.join(sizes, ["class_id", "component"]).select(
+        "class_id", F.col("node").alias("item_id"), F.col("component").alias("group_id"), "n_items"
+    )
+
+
 def near_duplicate_items(
     items: DataFrame, n: int = 2, threshold: float = 0.8, bands: int = 10, rows: int = 5
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgram import ITEM_COLUMNS
-from shelfgram.operators import prepare, quarantine, scoring, weights
+from shelfgram.operators import history, prepare, quarantine, scoring, weights
 from shelfgram.operators.joins import checked_small
 from shelfgram.sources import delimited
 from shelfgram.sources.lines import (
@@ -115,6 +115,17 @@ def stock_rows_valid_on(stock_lines: DataFrame, day: str | _dt.date) -> DataFram
     return rows.where(valid).select("item_id", "station")
 
 
+def stock_periods(stock_lines: DataFrame) -> DataFrame:
+    """(item_id, start_date, end_date, members): when each item had a valid stock line at any
+    station, by the rule of :func:`stock_rows_valid_on`, and at how many."""
+    rows = usable(stock_lines, STOCK, keep=("dp",)).select(
+        "item_id", "station", strict_date("start").alias("start"), strict_date("stop").alias("_end"), F.col("dp").eqNullSafe(OPEN_PARTITION).alias("_open")
+    )
+    rows = rows.where("item_id IS NOT NULL AND start IS NOT NULL AND _end IS NOT NULL")
+    spans = rows.select("item_id", "station", "start", F.when(~F.col("_open"), F.col("_end")).alias("stop"))
+    return history.merged_periods(spans, "item_id", "station")
+
+
 def stock_for(stock_lines: DataFrame, day: _dt.date | None, options: ScoringOptions) -> DataFrame:
     if options.stock == "as_of":
         return stock_rows_valid_on(stock_lines, day)
@@ -128,9 +139,15 @@ def items_from_lines(
     options: ScoringOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Items of one snapshot day, or of every day (with a ``dt`` column) when
-    ``day`` is None."""
+    ``day`` is None. With the stock of the day, each day's items are joined to the
+    periods in which they were in stock, so all days take one job."""
     catalog = catalog_lines if day is None else snapshot_day(catalog_lines, day)
     by = ("dt",) if day is None else ()
+    if day is None and options.stock == "as_of":
+        if options.require_station:
+            raise ValueError("periods in stock do not tell stations apart")
+        rows = prepare.filter_catalog(catalog_rows(catalog), options.keyword, options.status_code)
+        return history.in_period(prepare.distinct_items(rows, by), stock_periods(stock_lines), "item_id")
     return prepare.build_items(
         catalog_rows(catalog),
         stock_for(stock_lines, day, options),
@@ -207,8 +224,6 @@ class AllDayTables:
     by = ("dt",)
 
     def __init__(self, tables: InputTables, options: ScoringOptions = DEFAULT_OPTIONS):
-        if options.stock != "open":
-            raise ValueError("several days at once use the open stock rows")
         self.tables = tables
         self.options = options
         self.catalog_lines = tables.catalog_lines()
@@ -248,6 +263,7 @@ def run_daily(
     out: str,
     options: ScoringOptions = DEFAULT_OPTIONS,
     run_date: str | _dt.date | None = None,
+    set_aside: DataFrame | None = None,
 ) -> DailyRun:
     """The whole daily run for snapshot ``day``, writing every stage under ``out``.
 
@@ -256,6 +272,7 @@ def run_daily(
     ``scores_text`` (headerless tab-separated text) and ``scores_rejected``
     (rows the text format cannot hold). Each output is replaced only when it is
     written, and any failing stage raises. The run date defaults to the day.
+    ``set_aside`` gives the lines to quarantine where the inputs do not number theirs.
 
     Weights are read back from their written table, counted, and broadcast to
     the scoring join when they are within the broadcast limit, so the grams of
@@ -268,11 +285,11 @@ def run_daily(
     def stage(name: str) -> str:
         return f"{out.rstrip('/')}/{name}"
 
-    catalog_day = snapshot_day(catalog_lines, day)
-    stock_scope = open_stock(stock_lines) if options.stock == "open" else stock_lines
-    set_aside = quarantine.quarantine(
-        quarantine.catalog_quarantine(catalog_day), quarantine.stock_quarantine(stock_scope)
-    )
+    if set_aside is None:
+        stock_scope = open_stock(stock_lines) if options.stock == "open" else stock_lines
+        set_aside = quarantine.quarantine(
+            quarantine.catalog_quarantine(snapshot_day(catalog_lines, day)), quarantine.stock_quarantine(stock_scope)
+        )
     save_table(set_aside, stage("quarantine"))
     items = save_and_load(items_from_lines(catalog_lines, stock_lines, day, options), stage("items"))
     counts = save_and_load(weights.class_gram_counts(items, options.n), stage("counts"))
@@ -384,26 +401,32 @@ def score_catalog_as_of(spark: SparkSession, root: str, day=None) -> DataFrame:
     return _variant(spark, root, day, back=1, stock="as_of")
 
 
+def backfill(spark: SparkSession, root: str, days, options: ScoringOptions, name: str) -> DataFrame:
+    """The scores of every snapshot day (or of ``days``) in one job, each day fitted on its
+    own items, written partitioned by run date.
+
+    One write replaces the folders of the days that have scores, once all are known, and
+    those of the other days are emptied: rerunning a day leaves one copy, and other days stay
+    as they are. The items of all days are checkpointed once and feed both the fit and the
+    scoring; the weights go to the scoring join by broadcast when their row count allows it."""
+    all_days = AllDayTables(InputTables(spark, root), options)
+    days = snapshot_days(all_days.catalog_lines) if days is None else [as_date(d) for d in days]
+    items = checkpointed(all_days.items.where(F.col("dt").isin(days)))
+    lookup, _ = checked_small(fit_items(items, options, all_days.by).weights)
+    scored = scoring.score_items(items, lookup, options.n, all_days.by)
+    scores = checkpointed(scored.select(F.col("dt").alias("run_date"), *ITEM_COLUMNS, "score"))
+    if not days:
+        return scores
+    out = f"{run_dir(spark, name, root)}/scores"
+    scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(out)
+    for day in sorted(set(days) - {r[0] for r in scores.select("run_date").distinct().collect()}):
+        save_table(scores.where("false").drop("run_date"), f"{out}/run_date={day.isoformat()}")
+    return spark.read.schema(scores.schema).parquet(out).select(*SCORE_COLUMNS)
+
+
 def backfill_daily_scores(spark: SparkSession, root: str, days=None) -> DataFrame:
-    """The daily scores of every snapshot day (or of ``days``) in one job, each
-    day fitted on its own items, written partitioned by run date. A day's folder
-    is replaced as a whole once all scores are known, also by a day without any,
-    so rerunning a day leaves one copy and a failed run leaves the earlier one.
-    The items of all days are checkpointed once and feed both the fit and the
-    scoring; the weights go to the scoring join by broadcast when their row
-    count allows it."""
-    tables = InputTables(spark, root)
-    all_days = AllDayTables(tables)
-    days = snapshot_days(tables.catalog_lines()) if days is None else [as_date(d) for d in days]
-    items = all_days.items.where(F.col("dt").isin(days))
-    items = checkpointed(items)
-    lookup, _ = checked_small(fit_items(items, all_days.options, all_days.by).weights)
-    scored = scoring.score_items(items, lookup, all_days.options.n, all_days.by)
-    scores = checkpointed(scored.select("dt", *ITEM_COLUMNS, "score"))
-    out = run_dir(spark, "backfill_daily_scores", root)
-    for day in days:
-        save_table(scores.where(F.col("dt") == F.lit(day)).drop("dt"), f"{out}/scores/run_date={day.isoformat()}")
-    return spark.read.parquet(f"{out}/scores").select(*SCORE_COLUMNS)
+    """The daily scores of every snapshot day against the current stock, written by run date."""
+    return backfill(spark, root, days, DEFAULT_OPTIONS, "backfill_daily_scores")
 
 
 def export_scores_text(spark: SparkSession, root: str, day=None) -> DataFrame:

@@ -31,7 +31,9 @@ def _reader(spark: SparkSession, compression: str | None):
     if compression.lower() not in ("lzo", "lzop", LZOP_CODEC.lower()):
         raise ValueError(f"unsupported compression {compression!r}; use None or 'lzo'")
     # Register the codec for this read only, and skip the ``.lzo.index`` side
-    # files that indexing tools leave next to the data.
+    # files that indexing tools leave next to the data. A damaged file is an
+    # error, whatever the session says.
+    reader = reader.option("ignoreCorruptFiles", "false")
     return reader.option("io.compression.codecs", LZOP_CODEC).option("pathGlobFilter", "*.lzo")
 
 
