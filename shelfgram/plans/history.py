@@ -72,11 +72,11 @@ def refit_from_changes(
     tables = InputTables(spark, root)
     out = run_dir(spark, "refit_from_changes", root, before, after, options)
 
-    def items(day: str | _dt.date) -> DataFrame:
+    def items(day: str | _dt.date, name: str) -> DataFrame:
         rows = items_from_lines(tables.catalog_lines(), tables.stock_lines(), as_date(day), options)
-        return save_and_load(rows, f"{out}/items/{as_date(day).isoformat()}")
+        return save_and_load(rows, f"{out}/{name}")
 
-    old, new = items(before), items(after)
+    old, new = items(before, "items_before"), items(after, "items_after")
     counts = save_and_load(weights.class_gram_counts(old, options.n), f"{out}/counts_before")
     updated = save_and_load(updated_counts(counts, changed_counts(old, new, options.n)), f"{out}/counts_after")
     tf = weights.term_frequency(updated)

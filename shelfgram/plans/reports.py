@@ -24,6 +24,7 @@ from shelfgram.plans.daily import (
     open_stock_rows,
     snapshot_days,
 )
+from shelfgram.sources.lines import as_date
 from shelfgram.sources.tables import InputTables
 
 
@@ -41,9 +42,10 @@ def top_weighted_grams_per_class(spark: SparkSession, root: str, day=None, k: in
 
 
 def lowest_scoring_items_per_class(spark: SparkSession, root: str, day=None, k: int = 5) -> DataFrame:
-    """Each class's ``k`` lowest-scoring items, the likeliest to be misfiled."""
+    """Each class's ``k`` lowest-scoring items, the likeliest to be misfiled. Scores that
+    differ by no more than the order of their sums can make are ties, ranked by item id."""
     t = DayTables(InputTables(spark, root), day)
-    ranked = top_per_group(t.scores, "class_id", [F.col("score").asc(), "item_id", "name"], k)
+    ranked = top_per_group(t.scores, "class_id", [F.round("score", 12), "item_id", "name"], k)
     return ranked.select("class_id", F.col("rank").cast("int").alias("rank"), "item_id", "name", "score")
 
 
@@ -81,6 +83,8 @@ def class_vocabulary_summary(spark: SparkSession, root: str, day=None) -> DataFr
 
 
 def _two_days(tables: InputTables, day_a=None, day_b=None):
+    if day_a is not None and day_b is not None:
+        return as_date(day_a), as_date(day_b)
     days = snapshot_days(tables.catalog_lines())
     b = day_b or days[-1]
     a = day_a or [d for d in days if d < b][-1]
