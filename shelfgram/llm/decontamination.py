@@ -28,6 +28,9 @@ MASKS = ("10111", "1100101", "111001")
 MIN_OVERLAP = 13
 #: What a differing word costs an overlap, where an equal one adds 1.
 MISMATCH = -2
+#: Words of a short item that can tell a leak, and the share of documents that may hold it.
+TELLING_WORDS = 5
+COMMON_SHARE = 0.001
 #: Benchmark words compared with the documents in one pass over them.
 PASS_WORDS = 250_000
 #: Bits of the table that rules out most windows at once.
@@ -163,6 +166,16 @@ def benchmark_overlaps(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found.groupBy("doc_id", "item_id").agg(longest.alias("best")).select("doc_id", "item_id", "best.*")
 
 
+def telling_overlaps(overlaps: DataFrame, documents: int) -> DataFrame:
+    """Those of `benchmark_overlaps` that are unlikely to be chance, in a corpus of so many
+    documents: all of EXACT_BELOW words or more, and shorter items of at least TELLING_WORDS
+    words that no more than COMMON_SHARE of the documents hold, or one alone."""
+    holders = overlaps.where(F.col("words") < EXACT_BELOW).groupBy("item_id").agg(F.count_distinct("doc_id").alias("_holders"))
+    rare = F.col("_holders") <= max(1.0, COMMON_SHARE * documents)
+    short = (F.col("words") >= TELLING_WORDS) & rare
+    return overlaps.join(holders, "item_id", "left").where((F.col("words") >= EXACT_BELOW) | short).select(overlaps.columns)
+
+
 def _passes(items: DataFrame) -> Iterator[Passages]:
     """The benchmark in runs of about PASS_WORDS words; at least one, if empty."""
     run, size = [], 0

@@ -116,14 +116,14 @@ class TokenIds:
 _tokens: dict[str, TokenIds] = {}
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """The pieces of each document: whole sequences, then at most two of half a
     sequence or less.
 
     `start` counts the document's ids before the piece, `ids_crc32` is the CRC
     of the piece's ids as little-endian 32-bit numbers, and `doc_tokens` the
     number of the document's ids with the end id. A null or empty text has the
-    end id alone.
+    end id alone. Rows without a doc_id are left out. ``with_ids`` adds the ids themselves.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +132,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKE
         end = np.array([END_ID], "<u4")
         for block in blocks(batches):
             tokens, edges = _tokens[tokenizer].encode(block)
-            rows = []
+            rows, held = [], []
             for doc, a, b in zip(block.ids.tolist(), edges.tolist(), edges[1:].tolist()):
                 ids = np.concatenate([tokens[a:b], end])
                 cuts = [*range(0, len(ids), size), len(ids)]
@@ -140,12 +140,15 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKE
                     cuts.insert(-1, cuts[-2] + size // 2)
                 for start, stop in zip(cuts, cuts[1:]):
                     rows.append((doc, start, stop - start, zlib.crc32(ids[start:stop]), len(ids)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in zip(*rows)],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
-            )
-
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+                held.append(ids)
+            columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+            if with_ids:
+                edges = np.append(0, np.cumsum(columns[2])).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(edges, np.concatenate(held).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
+    names = [column.split()[0] for column in schema.split(", ")]
     rows = id_texts(documents)
     return rows.mapInArrow(cut, schema)
 
@@ -212,7 +215,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, unit: int = CLASS_TOKEN
     Whole sequences come after the packed ones. Pieces of a class are ranked in
     shares dealt by a hash of the document, so that no task holds a whole class.
     """
-    session = pieces.sparkSession
+    session, columns = pieces.sparkSession, pieces.columns
     shares = int(session.conf.get("spark.sql.shuffle.partitions"))
     pieces = pieces.withColumns(
         {
@@ -253,7 +256,6 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, unit: int = CLASS_TOKEN
         .join(before, ["whole", "class", "share"])
         .withColumn("rank", F.col("number") + F.col("before"))
     )
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     alone = ranked.where("whole").select(
         *columns, (F.col("rank") + sequences).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
@@ -270,9 +272,10 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, unit: int = CLASS_TOKEN
     return shared.unionByName(alone)
 
 
-def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Every document's pieces with their places in sequences of SEQUENCE_TOKENS."""
-    return pack(token_pieces(documents, tokenizer))
+def pack_documents(documents: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:
+    """Every document's pieces with their places in sequences of SEQUENCE_TOKENS, and with
+    their token ids if asked. Rows without a doc_id are left out."""
+    return pack(token_pieces(documents, tokenizer, with_ids=with_ids))
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
