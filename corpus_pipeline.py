@@ -37,9 +37,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
+    """Drops documents that hold a passage of the benchmark. A short item drops none if it
+    could be there by chance."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, decontamination.benchmark_overlaps(docs, benchmark))
+    overlaps = decontamination.benchmark_overlaps(docs, benchmark).checkpoint()
+    return _without(docs, decontamination.telling_overlaps(overlaps, docs.count()))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,8 +50,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' token pieces with their places in training sequences."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The documents' token ids in pieces, with their places in training sequences."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(docs, tokenizer, with_ids=True)
 
 
 STAGES = [
