@@ -20,13 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfgram import ITEM_COLUMNS
 from shelfgram.functions.text import char_ngrams
-from shelfgram.operators import prepare, scoring
+from shelfgram.operators import prepare, scoring, weights
 from shelfgram.plans.daily import (
     ALL_DAY_ITEMS_SQL,
     DEFAULT_OPTIONS,
     ScoringOptions,
     catalog_rows,
-    fit_items,
     open_stock_rows,
 )
 from shelfgram.plans.rerun import SAVED_WEIGHTS_SQL, saved_weights
@@ -105,19 +104,34 @@ def start_class_gram_counts(spark, lines, stock_lines, out, checkpoint, once=Tru
 
 
 def start_fit_weights(spark, lines, stock_lines, out, checkpoint, once=True) -> StreamingQuery:
-    """Keep ``out/items`` (one folder per batch) and refit ``out/weights`` for
-    every day a batch touches, replacing only those days' partitions. A day's
-    weights depend on all its items (N and the class totals change with each
-    new item), so the touched days are refitted from their stored items."""
-    items_path, weights_path = f"{out}/items", f"{out}/weights"
+    """Keep the gram counts of every day under ``out/counts`` and refit ``out/weights`` for
+    the days a batch touches, replacing only those days' partitions.
+
+    A batch adds the grams of its own items to the last counts of their days and writes the
+    sums into a folder of its own. A batch that is repeated after a failure starts from the
+    same counts again, so nothing is counted twice. Folders that a later batch of the same
+    day has replaced are no longer read."""
+    counts_path, weights_path, by = f"{out}/counts", f"{out}/weights", ("dt",)
 
     def refit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{items_path}/batch={batch_id}")
-        days = [r[0] for r in batch.select("dt").distinct().collect()]
+        # A null gram counts the items themselves: a class without grams is a class too.
+        grams = F.concat(F.array(F.lit(None).cast("string")), char_ngrams("name", DEFAULT_OPTIONS.n))
+        new = batch.select("dt", "class_id", F.explode(grams).alias("gram")).groupBy("dt", "class_id", "gram")
+        counts = checkpointed(new.agg(F.count(F.lit(1)).alias("cnt")))
+        days = [r[0] for r in counts.select("dt").distinct().collect()]
         if not days:
             return
-        items = spark.read.parquet(items_path).where(F.col("dt").isin(days)).select("dt", *ITEM_COLUMNS).distinct()
-        fitted = fit_items(items, by=("dt",)).weights
+        if _is_directory(spark, counts_path):
+            kept = spark.read.parquet(counts_path).where(F.col("dt").isin(days) & (F.col("batch") < batch_id))
+            for day, last in kept.groupBy("dt").agg(F.max("batch")).collect():
+                own = kept.where((F.col("dt") == F.lit(day)) & (F.col("batch") == last))
+                counts = counts.unionByName(own.select(counts.columns))
+        counts = counts.groupBy("dt", "class_id", "gram").agg(F.sum("cnt").alias("cnt"))
+        counts.write.mode("overwrite").partitionBy("dt").parquet(f"{counts_path}/batch={batch_id}")
+        counts = spark.read.parquet(f"{counts_path}/batch={batch_id}")
+        held = counts.where("gram IS NOT NULL")
+        idf = weights.inverse_frequency(held, weights.class_count(counts, by), DEFAULT_OPTIONS.basis, by)
+        fitted = weights.tfidf_weights(weights.term_frequency(held, by), idf, by)
         (
             fitted.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
