@@ -7,8 +7,9 @@ from functools import partial
 
 import pytest
 
-from shelfgram.plans import daily, model, quality, reports, rerun
+from shelfgram.plans import daily, history, model, quality, reports, rerun
 from shelfgram.streaming import catalog_stream
+from tests import fixtures
 from tests.helpers import duckdb_over, frames_equal
 
 LINE_TABLES = ("sku_snapshot_lines", "stock_chain_lines", "rerun_text_lines")
@@ -31,6 +32,8 @@ EXACT = [
     (daily.score_catalog_trigrams, daily.SCORES_TRIGRAMS_SQL),
     (daily.backfill_daily_scores, daily.BACKFILL_SCORES_SQL),
     (reports.item_gram_weights, reports.ITEM_GRAM_WEIGHTS_SQL),
+    (reports.class_vocabulary_summary, reports.CLASS_VOCABULARY_SQL),
+    (reports.lowest_scoring_items_per_class, reports.LOWEST_SCORING_ITEMS_SQL),
     (quality.catalog_filter_audit, quality.CATALOG_FILTER_AUDIT_SQL),
     (quality.quarantine_malformed_lines, quality.QUARANTINED_LINES_SQL),
     (partial(rerun.score_saved_run, run_date=DAY), rerun.SAVED_RUN_SCORES_SQL),
@@ -101,3 +104,11 @@ def test_refit_until_stable_laws(spark, folder):
     kept = got[got.dropped_round.isna()]
     assert len(kept) > 0.5 * items
     assert (got.dropped_round.dropna() <= got.rounds.iloc[0]).all()
+
+
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    spark.createDataFrame([], fixtures.LINE_SCHEMA).write.parquet(f"{tmp_path}/sku_snapshot_lines.parquet")
+    spark.createDataFrame([], fixtures.STOCK_SCHEMA).write.parquet(f"{tmp_path}/stock_chain_lines.parquet")
+    day = partial(daily.build_items, day=DAY), partial(reports.class_vocabulary_summary, day=DAY), partial(model.suggest_item_class, day=DAY)
+    for job in (*day, partial(model.duplicate_listing_groups, day=DAY), daily.backfill_daily_scores, history.item_history, history.backfill_scores_as_of):
+        assert job(spark, str(tmp_path)).isEmpty()
