@@ -33,6 +33,7 @@ from shelfgram.sources.lines import CATALOG, CATALOG_POSITION, malformed
 from shelfgram.sources.tables import CATALOG_LINES, InputTables, checkpointed, run_dir
 
 LINE_TABLE_SCHEMA = "dt date, file string, line_no bigint, line string"
+ITEM_SCHEMA = "dt date, item_id string, name string, class_id string, class_name string"
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -89,55 +90,62 @@ def start_quarantine(spark, lines, out, checkpoint, once=True) -> StreamingQuery
     return _writer(deduped, checkpoint, once).format("parquet").outputMode("append").start(out)
 
 
+def _add_to_counts(batch: DataFrame, batch_id: int, path: str, n: int) -> DataFrame | None:
+    """Add the n-grams of new items to the last counts of their days and return these days'
+    counts (dt, class_id, gram, cnt), or None if the batch has no items.
+
+    The sums go into a folder of the batch's own under ``path``. A batch that is repeated after
+    a failure starts from the same counts again, so nothing is counted twice. Folders that a
+    later batch of the same day has replaced are no longer read. A null gram counts the items
+    themselves: a class without n-grams is a class too."""
+    spark = batch.sparkSession
+    grams = F.concat(F.array(F.lit(None).cast("string")), char_ngrams("name", n))
+    new = batch.select("dt", "class_id", F.explode(grams).alias("gram")).groupBy("dt", "class_id", "gram")
+    counts = checkpointed(new.agg(F.count(F.lit(1)).alias("cnt")))
+    days = [r[0] for r in counts.select("dt").distinct().collect()]
+    if not days:
+        return None
+    if _is_directory(spark, path):
+        kept = spark.read.parquet(path).where(F.col("dt").isin(days) & (F.col("batch") < batch_id))
+        for day, last in kept.groupBy("dt").agg(F.max("batch")).collect():
+            own = kept.where((F.col("dt") == F.lit(day)) & (F.col("batch") == last))
+            counts = counts.unionByName(own.select(counts.columns))
+    counts = counts.groupBy("dt", "class_id", "gram").agg(F.sum("cnt").alias("cnt"))
+    counts.write.mode("overwrite").partitionBy("dt").parquet(f"{path}/batch={batch_id}")
+    return spark.read.parquet(f"{path}/batch={batch_id}")
+
+
+def _replace_days(table: DataFrame, path: str) -> None:
+    """Write the days of ``table`` in place of the same days at ``path``."""
+    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
+
+
 def start_class_gram_counts(spark, lines, stock_lines, out, checkpoint, once=True, n=2) -> StreamingQuery:
-    """Running (dt, class_id, gram, cnt) over the distinct items rows, kept in
-    the state store; each trigger replaces ``out`` with the current counts."""
-    grams = stream_items(lines, stock_lines).select(
-        "dt", "class_id", F.explode(char_ngrams("name", n)).alias("gram")
-    )
-    counts = grams.groupBy("dt", "class_id", "gram").agg(F.count(F.lit(1)).alias("cnt"))
+    """Running (dt, class_id, gram, cnt) over the distinct items rows, partitioned by day in
+    ``out``. A batch replaces only the days it has items of; what it adds to is kept in
+    ``<out>-by-batch``."""
+    kept = f"{out.rstrip('/')}-by-batch"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        counts = _add_to_counts(batch, batch_id, kept, n)
+        if counts is not None:
+            _replace_days(counts.where("gram IS NOT NULL"), out)
 
-    return _writer(counts, checkpoint, once).outputMode("complete").foreachBatch(publish).start()
+    return _writer(stream_items(lines, stock_lines), checkpoint, once).foreachBatch(publish).start()
 
 
 def start_fit_weights(spark, lines, stock_lines, out, checkpoint, once=True) -> StreamingQuery:
     """Keep the gram counts of every day under ``out/counts`` and refit ``out/weights`` for
-    the days a batch touches, replacing only those days' partitions.
-
-    A batch adds the grams of its own items to the last counts of their days and writes the
-    sums into a folder of its own. A batch that is repeated after a failure starts from the
-    same counts again, so nothing is counted twice. Folders that a later batch of the same
-    day has replaced are no longer read."""
-    counts_path, weights_path, by = f"{out}/counts", f"{out}/weights", ("dt",)
+    the days a batch touches, replacing only those days' partitions."""
+    by = ("dt",)
 
     def refit(batch: DataFrame, batch_id: int) -> None:
-        # A null gram counts the items themselves: a class without grams is a class too.
-        grams = F.concat(F.array(F.lit(None).cast("string")), char_ngrams("name", DEFAULT_OPTIONS.n))
-        new = batch.select("dt", "class_id", F.explode(grams).alias("gram")).groupBy("dt", "class_id", "gram")
-        counts = checkpointed(new.agg(F.count(F.lit(1)).alias("cnt")))
-        days = [r[0] for r in counts.select("dt").distinct().collect()]
-        if not days:
+        counts = _add_to_counts(batch, batch_id, f"{out}/counts", DEFAULT_OPTIONS.n)
+        if counts is None:
             return
-        if _is_directory(spark, counts_path):
-            kept = spark.read.parquet(counts_path).where(F.col("dt").isin(days) & (F.col("batch") < batch_id))
-            for day, last in kept.groupBy("dt").agg(F.max("batch")).collect():
-                own = kept.where((F.col("dt") == F.lit(day)) & (F.col("batch") == last))
-                counts = counts.unionByName(own.select(counts.columns))
-        counts = counts.groupBy("dt", "class_id", "gram").agg(F.sum("cnt").alias("cnt"))
-        counts.write.mode("overwrite").partitionBy("dt").parquet(f"{counts_path}/batch={batch_id}")
-        counts = spark.read.parquet(f"{counts_path}/batch={batch_id}")
         held = counts.where("gram IS NOT NULL")
         idf = weights.inverse_frequency(held, weights.class_count(counts, by), DEFAULT_OPTIONS.basis, by)
-        fitted = weights.tfidf_weights(weights.term_frequency(held, by), idf, by)
-        (
-            fitted.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dt")
-            .parquet(weights_path)
-        )
+        _replace_days(weights.tfidf_weights(weights.term_frequency(held, by), idf, by), f"{out}/weights")
 
     return _writer(stream_items(lines, stock_lines), checkpoint, once).foreachBatch(refit).start()
 
@@ -164,32 +172,40 @@ def _run(spark: SparkSession, root: str, job: str):
     return tables, line_stream(spark, tables.path(CATALOG_LINES)), out
 
 
+def _arrived(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stream's output table; no rows if no item has arrived yet."""
+    if not _is_directory(spark, path):
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(schema).parquet(path)
+    return table.select(*[part.split()[0] for part in schema.split(", ")])
+
+
 def stream_build_items(spark: SparkSession, root: str) -> DataFrame:
     """Items of every snapshot day, built continuously as catalog lines arrive."""
     tables, lines, out = _run(spark, root, "stream_build_items")
     start_build_items(spark, lines, tables.stock_lines(), f"{out}/items", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/items").select("dt", *ITEM_COLUMNS)
+    return _arrived(spark, f"{out}/items", ITEM_SCHEMA)
 
 
 def stream_quarantine_malformed(spark: SparkSession, root: str) -> DataFrame:
     """Malformed catalog lines, set aside continuously as they arrive."""
     _, lines, out = _run(spark, root, "stream_quarantine_malformed")
     start_quarantine(spark, lines, f"{out}/quarantine", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/quarantine")
+    return _arrived(spark, f"{out}/quarantine", "dt date, file string, line_no bigint, n_fields int, line string")
 
 
 def stream_class_gram_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running bigram counts per day and class over the streamed items."""
     tables, lines, out = _run(spark, root, "stream_class_gram_counts")
     start_class_gram_counts(spark, lines, tables.stock_lines(), f"{out}/counts", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/counts")
+    return _arrived(spark, f"{out}/counts", "dt date, class_id string, gram string, cnt bigint")
 
 
 def stream_fit_weights(spark: SparkSession, root: str) -> DataFrame:
     """Each day's class and bigram weights, maintained as catalog lines arrive."""
     tables, lines, out = _run(spark, root, "stream_fit_weights")
     start_fit_weights(spark, lines, tables.stock_lines(), out, f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/weights").select("dt", "class_id", "gram", "tfidf")
+    return _arrived(spark, f"{out}/weights", "dt date, class_id string, gram string, tfidf double")
 
 
 def stream_score_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +215,7 @@ def stream_score_catalog(spark: SparkSession, root: str) -> DataFrame:
     start_score_catalog(
         spark, lines, tables.stock_lines(), fixed, f"{out}/scores", f"{out}/checkpoint"
     ).awaitTermination()
-    return spark.read.parquet(f"{out}/scores").select("dt", *ITEM_COLUMNS, "score")
+    return _arrived(spark, f"{out}/scores", f"{ITEM_SCHEMA}, score double")
 
 
 # ---------------------------------------------------------------------------

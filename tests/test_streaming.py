@@ -1,12 +1,14 @@
 """Streams: the final result equals the batch job, and a restart neither
 loses nor repeats rows."""
 
+import datetime as dt
 import os
 import tempfile
 
 from shelfgram.plans.daily import items_from_lines, AllDayTables
 from shelfgram.sources.tables import InputTables
 from shelfgram.streaming import catalog_stream as S
+from tests import fixtures
 
 
 def test_restart_adds_only_new_rows(spark, data_dir):
@@ -77,3 +79,30 @@ def test_restart_keeps_counts_weights_and_scores_exact(spark, data_dir):
     g = {tuple(r[:5]): r.score for r in got.collect()}
     e = {tuple(r[:5]): r.score for r in exp.select("dt", "item_id", "name", "class_id", "class_name", "score").collect()}
     assert g.keys() == e.keys() and all(abs(g[k] - e[k]) < 1e-12 for k in e)
+
+
+def test_a_batch_rewrites_only_the_days_it_has_items_of(spark):
+    root = tempfile.mkdtemp(prefix="shelfgram-stream-")
+    src, out, ck = f"{root}/lines", f"{root}/counts", f"{root}/ck"
+    stock = fixtures.stock_lines(spark, fixtures.GOLDEN_STOCK)
+
+    def arrive(day, rows):
+        fixtures.catalog_lines(spark, rows, day).write.mode("append").parquet(src)
+        S.start_class_gram_counts(spark, S.line_stream(spark, src), stock, out, ck).awaitTermination()
+        table = spark.read.parquet(out)
+        counts = {(r.dt.day, r.class_id, r.gram): r.cnt for r in table.collect()}
+        return counts, {f for f in table.inputFiles() if "2026-11-29" in f}
+
+    first, files = arrive(dt.date(2026, 11, 29), [("1", "abab", "1", "10", "x")])
+    assert first == {(29, "10", "ab"): 2, (29, "10", "ba"): 1} and files
+    second, same = arrive(dt.date(2026, 11, 30), [("1", "ab", "1", "10", "x")])
+    assert second == first | {(30, "10", "ab"): 1} and same == files
+    third, changed = arrive(dt.date(2026, 11, 29), [("2", "ab", "1", "10", "x"), ("1", "abab", "1", "10", "x")])
+    assert third == second | {(29, "10", "ab"): 3} and changed != files
+
+
+def test_streams_without_lines_give_no_rows(spark, tmp_path):
+    spark.createDataFrame([], fixtures.LINE_SCHEMA).write.parquet(f"{tmp_path}/sku_snapshot_lines.parquet")
+    spark.createDataFrame([], fixtures.STOCK_SCHEMA).write.parquet(f"{tmp_path}/stock_chain_lines.parquet")
+    for job in (S.stream_build_items, S.stream_quarantine_malformed, S.stream_class_gram_counts, S.stream_fit_weights):
+        assert job(spark, str(tmp_path)).isEmpty()
