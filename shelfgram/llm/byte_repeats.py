@@ -24,7 +24,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgram.llm.keys import SCHEMA, Told, buffered, by_part, document_part, grouped, held_by_several, packed, part_of, unpacked
+from shelfgram.llm.keys import SCHEMA, Told, by_part, document_part, grouped, packed, part_of, reduced, told, unpacked
 from shelfgram.llm.texts import BYTE_CODES, Block, blocks, documents, give_back, id_texts, part_count, span_hashes, text_bytes
 
 #: Bytes of a string that count as repeated.
@@ -199,31 +199,30 @@ def _packed_segments(data: np.ndarray, docs, places, starts, lengths, part, slic
 def _repeated_segments(texts: DataFrame, parts: int) -> DataFrame:
     """The segments whose anchor several documents have."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for block in blocks(batches):
-                doc, _, _, hashes = segments(block)
-                yield block.ids[doc], hashes
-
-        for docs, hashes in buffered(found()):
-            yield packed(part_of(hashes, parts), docs, hashes, width=6)
+    def send(own: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        for block in blocks(iter(own.combine_chunks().to_batches())):
+            doc, _, _, hashes = segments(block)
+            found.append((block.ids[doc], hashes))
+        return reduced(*map(np.concatenate, zip(*found)), parts, width=6, earlier=False)
 
     def extend(own: pa.Table, flags: pa.Table) -> pa.Table:
-        told = Told(*unpacked(flags, width=6), width=6)
+        known = Told(*unpacked(flags, width=6), width=6)
         data, _ = text_bytes(own.column("text"))
         found = [(*(np.zeros(0, np.int64),) * 5, np.zeros(0, np.uint8))]
         base = 0
         for block in blocks(iter(own.combine_chunks().to_batches())):
             doc, start, length, hashes = segments(block)
-            shared = told(block.ids[doc], hashes)
+            shared = known(block.ids[doc], hashes)
             doc, start = doc[shared], start[shared]
             part = part_of(hashes[shared], FINER * parts)
             found.append((block.ids[doc], start - block.edges[doc], start + base, length[shared], part, hashes[shared].astype(np.uint8)))
             base += len(block.data)
         return pa.Table.from_batches([_packed_segments(data, *map(np.concatenate, zip(*found)))])
 
-    shared = texts.mapInArrow(send, SCHEMA).groupBy("part").applyInArrow(lambda t: held_by_several(t, parts), SCHEMA)
     placed = by_part(texts, parts).groupBy("part")
+    shared = placed.applyInArrow(send, SCHEMA).groupBy("part")
+    shared = shared.applyInArrow(lambda t: told(t, parts, width=6, earlier=False), SCHEMA)
     return placed.cogroup(shared.groupBy("part")).applyInArrow(extend, _SEGMENTS)
 
 

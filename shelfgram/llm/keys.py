@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,16 +113,52 @@ def by_part(texts: DataFrame, parts: int) -> DataFrame:
     return texts.select(part.cast("int").alias("part"), "doc_id", "text")
 
 
-def held_by_several(table: pa.Table, parts: int) -> pa.Table:
-    """Tells each document which of its keys (six bytes of them) other documents have."""
-    docs, keys = unpacked(table, width=6)
+def passed_on(table: pa.Table, kind: int, new_kind: int) -> pa.Table:
+    """Rows of one kind, which are in the right part already, under another kind."""
+    own = table.filter(pc.equal(table.column("kind"), kind))
+    columns = {name: own.column(name) for name in ("part", "kind", "docs", "counts", "keys")}
+    return pa.table(columns | {"kind": pa.array(np.full(len(own), new_kind, np.int32))})
+
+
+#: Kind of what documents learn in their own group and need no exchange for.
+LEARNED = 1
+
+
+def reduced(docs: np.ndarray, keys: np.ndarray, parts: int, width: int = 8, earlier: bool = True) -> pa.Table:
+    """What a group of whole documents sends to find the keys that others have too.
+
+    Of each key only the smallest holder is sent to the key's part, so a key that very
+    many documents hold adds one entry for each group. The other holders learn here
+    that an earlier document has it. Unless `earlier` is asked, the smallest one learns
+    too that it is not alone.
+    """
+    order, first, group = grouped(keys)
+    ranked = docs[order]
+    later = ranked > (np.minimum.reduceat(ranked, first)[group] if len(first) else ranked)
+    least = np.flatnonzero(~later)
+    least = np.sort(order[least[np.flatnonzero(np.diff(group[least], prepend=-1))]])
+    learned = later if earlier or not len(first) else np.logical_or.reduceat(later, first)[group]
+    learned = np.sort(order[learned])
+    return pa.Table.from_batches(
+        [
+            packed(part_of(keys[least], parts), docs[least], keys[least], width=width),
+            packed(document_part(docs[learned], parts), docs[learned], keys[learned], LEARNED, width),
+        ]
+    )
+
+
+def told(table: pa.Table, parts: int, width: int = 8, earlier: bool = True) -> pa.Table:
+    """Tells documents which of their keys earlier documents have (or any others), from
+    what groups sent `reduced`; and passes on what they learned there."""
+    docs, keys = unpacked(table, width=width)
     order, first, group = grouped(keys)
     ranked = docs[order]
     if len(first):
-        several = np.minimum.reduceat(ranked, first) < np.maximum.reduceat(ranked, first)
-        order = order[several[group]]
+        least = np.minimum.reduceat(ranked, first)
+        order = order[ranked > least[group] if earlier else (np.maximum.reduceat(ranked, first) > least)[group]]
     docs, keys = docs[np.sort(order)], keys[np.sort(order)]
-    return pa.Table.from_batches([packed(document_part(docs, parts), docs, keys, width=6)])
+    found = pa.Table.from_batches([packed(document_part(docs, parts), docs, keys, width=width)])
+    return pa.concat_tables([found, passed_on(table, LEARNED, 0)])
 
 
 class Told:

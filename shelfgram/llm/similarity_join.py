@@ -19,6 +19,7 @@ copies cost little more than their size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgram.llm.components import connected_components
-from shelfgram.llm.keys import SCHEMA, buffered, grouped, packed, part_of, unpacked
+from shelfgram.llm.keys import SCHEMA, buffered, grouped, packed, part_of, passed_on, unpacked
 from shelfgram.llm.texts import FOLDED_BYTE_CODES, Block, blocks, documents, id_texts, mix, part_count
 
 #: Words in a shingle.
@@ -36,6 +37,9 @@ SHINGLE = 5
 SIMILARITY = 80
 #: A shingle of more documents than this is frequent.
 FREQUENT = 1000
+#: Documents that tell which shingles are very common, the least share of them that
+#: hold such a one, and most of these shingles.
+COMMON_SAMPLE, COMMON_SHARE, COMMON_MOST = 10_000, 0.01, 1 << 16
 #: Classes of frequent shingles, and how many more shingles a prefix then has.
 CLASSES = 8
 
@@ -69,10 +73,32 @@ def _apart(docs: np.ndarray, parts: int) -> np.ndarray:
     return part_of(mix(docs.astype(np.uint64)), parts)
 
 
+def common_shingles(texts: DataFrame) -> np.ndarray:
+    """Hashes of very common shingles, the most common last, from a sample of documents."""
+    every = max(1, texts.count() // COMMON_SAMPLE)
+    sample = id_texts(texts).where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(shingles(block)[1].view(np.int64))], ["shingle"])
+
+    least = max(FREQUENT / every, COMMON_SHARE * sample.count())
+    held = sample.mapInArrow(hashed, "shingle long").groupBy("shingle").count().where(F.col("count") > least)
+    most = held.orderBy(F.desc("count"), "shingle").limit(COMMON_MOST).collect()
+    return np.array([r["shingle"] for r in reversed(most)], np.int64).view(np.uint64)
+
+
 def shared_shingles(texts: DataFrame) -> DataFrame:
     """For each document its number of shingles, and the numbers of those that other
-    documents have too, rare ones first. Equal shingles have equal numbers."""
+    documents have too, rare ones first. Equal shingles have equal numbers.
+
+    The holders of a shingle meet in one part to number it. Very common shingles have
+    their numbers beforehand, so that no part receives a large share of all documents.
+    """
     parts = part_count(texts)
+    common = common_shingles(texts)
+    by_hash = np.argsort(common)
+    ranked = common[by_hash]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes: list[tuple[np.ndarray, np.ndarray]] = []
@@ -84,6 +110,12 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
                 yield block.ids[doc], hashes
 
         for docs, hashes in buffered(found()):
+            if len(common):
+                place = np.minimum(np.searchsorted(ranked, hashes), len(ranked) - 1)
+                numbered = ranked[place] == hashes
+                own = docs[numbered]
+                yield packed(_apart(own, parts), own, (2 * _LAST + by_hash[place[numbered]]).astype(np.uint64), kind=2)
+                docs, hashes = docs[~numbered], hashes[~numbered]
             yield packed(part_of(hashes, parts), docs, hashes, width=6)
             ids, counts = (np.concatenate(x) for x in zip(*sizes))
             sizes.clear()
@@ -99,10 +131,8 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
         own = np.empty(len(hashes), np.int64)
         own[order] = np.where(held > 1, numbers, -1)[group]
         docs, own = docs[own >= 0], own[own >= 0]
-        sizes = unpacked(table, kind=1)
-        return pa.Table.from_batches(
-            [packed(_apart(docs, parts), docs, own.view(np.uint64)), packed(_apart(sizes[0], parts), *sizes, kind=1)]
-        )
+        found = pa.Table.from_batches([packed(_apart(docs, parts), docs, own.view(np.uint64))])
+        return pa.concat_tables([found, passed_on(table, 1, 1), passed_on(table, 2, 0)])
 
     def gather(table: pa.Table) -> pa.Table:
         ids, sizes = unpacked(table, kind=1)
@@ -217,9 +247,13 @@ def still_possible(compared: DataFrame) -> DataFrame:
     by_shingle = rest.alias("x").join(rest.alias("y"), ["centre", "shingle"]).where(
         open_ & (F.col("x.doc_id") < F.col("y.doc_id")) & _similar(few + F.least("x.others", "y.others"), *sizes)
     )
-    counts = counts.drop("rest")
-    smaller = counts.where("size < centre_size")
-    by_size = counts.where("NOT near").alias("x").join(smaller.alias("y"), "centre").where(open_ & _similar(few, *sizes))
+    # Similar documents differ by a quarter in size at most, so they lie in the same band of
+    # sizes or in neighbouring ones; and each has most of its shingles from the centre.
+    band = F.floor(F.log("size") / math.log(1.3))
+    counts = counts.drop("rest").where(100 * F.col("common") >= SIMILARITY * F.col("size"))
+    smaller = counts.where("size < centre_size").withColumn("band", band)
+    other = counts.where("NOT near").withColumn("band", F.explode(F.array(band - 1, band, band + 1)))
+    by_size = other.alias("x").join(smaller.alias("y"), ["centre", "band"]).where(open_ & _similar(few, *sizes))
 
     low, high = F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")
     return by_shingle.select(low, high).union(by_size.select(low, high)).distinct()

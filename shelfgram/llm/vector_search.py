@@ -10,6 +10,7 @@ is below the k-th score found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ PIVOT_SAMPLE = 512
 #: Vectors in a block of queries, and most in a block of candidates.
 QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 4096
-#: Most bytes of queries that are sent to every executor; more are joined by a shuffle.
+#: Most bytes of queries that are sent to every executor at once; more go in several passes.
 BROADCAST_BYTES = 64 << 20
 #: Candidates evaluated at a time.
 STEP = 128
@@ -117,11 +118,14 @@ def nearest(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
 
     chosen = whole.where(is_query)
     count, width = chosen.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
-    groups = max(1, -(-count // QUERY_BLOCK))
-    asked = chosen.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group")).applyInArrow(queries, _BLOCK)
-    asked = asked.select("dim", *(F.col(c).alias(f"query_{c}") for c in ("ids", "vectors", "distances")))
-    if count * width * 8 <= BROADCAST_BYTES:
-        asked = F.broadcast(asked)
+    passes = max(1, -(-count * (width + PIVOTS + 1) * 8 // BROADCAST_BYTES))
+    groups = max(1, -(-count // (QUERY_BLOCK * passes)))
+
+    def asked(number: int) -> DataFrame:
+        """The blocks of queries of one pass."""
+        mine = chosen.where(F.pmod(F.xxhash64("vec_id", F.lit("pass")), F.lit(passes)) == number)
+        mine = mine.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group")).applyInArrow(queries, _BLOCK)
+        return mine.select("dim", *(F.col(c).alias(f"query_{c}") for c in ("ids", "vectors", "distances")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +147,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query_id", "vec_id", "score"])
 
     blocks = whole.mapInArrow(candidates, _BLOCK)
-    found = blocks.join(asked, "dim").mapInArrow(search, "query_id long, vec_id long, score long")
+    found = reduce(DataFrame.union, (
+        blocks.join(F.broadcast(asked(number)), "dim").mapInArrow(search, "query_id long, vec_id long, score long")
+        for number in range(passes)
+    ))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"

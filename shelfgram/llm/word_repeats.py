@@ -10,7 +10,6 @@ extended to the whole windows around it, and these are compared.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,13 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfgram.llm.keys import (
     SCHEMA,
     Told,
-    buffered,
     by_part,
-    document_part,
-    grouped,
-    held_by_several,
-    packed,
-    part_of,
+    reduced,
+    told,
     unpacked,
 )
 from shelfgram.llm.texts import Block, blocks, documents, id_texts, mix, part_count
@@ -80,49 +75,36 @@ def without_repeated_passages(texts: DataFrame) -> DataFrame:
     parts = part_count(texts)
     texts = id_texts(texts)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for block in blocks(batches):
-                _, doc, _, hashes = anchors(block)
-                yield block.ids[doc], hashes
-
-        for docs, hashes in buffered(found()):
-            yield packed(part_of(hashes, parts), docs, hashes, width=6)
+    def send(own: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        for block in _table_blocks(own):
+            _, doc, _, hashes = anchors(block)
+            found.append((block.ids[doc], hashes))
+        return reduced(*map(np.concatenate, zip(*found)), parts, width=6, earlier=False)
 
     def extend(own: pa.Table, flags: pa.Table) -> pa.Table:
-        told = Told(*unpacked(flags, width=6), width=6)
-
-        def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for block in _table_blocks(own):
-                words, doc, starts, hashes = anchors(block)
-                shared = told(block.ids[doc], hashes)
-                edges = block.words[2]
-                starts = windows_around(edges, doc[shared], starts[shared])
-                doc = np.searchsorted(edges, starts, "right") - 1
-                yield block.ids[doc], _run_hashes(words, starts, WINDOW)
-
-        sent = [packed(part_of(h, parts), d, h) for d, h in buffered(found())] if len(told) else []
-        return pa.Table.from_batches(sent or [packed(*[np.zeros(0, np.int64)] * 2, np.zeros(0, np.uint64))])
-
-    def held_earlier(table: pa.Table) -> pa.Table:
-        docs, hashes = unpacked(table)
-        order, first, group = grouped(hashes)
-        if len(first):
-            order = order[docs[order] > np.minimum.reduceat(docs[order], first)[group]]
-        docs, hashes = docs[np.sort(order)], hashes[np.sort(order)]
-        return pa.Table.from_batches([packed(document_part(docs, parts), docs, hashes)])
+        known = Told(*unpacked(flags, width=6), width=6)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        for block in _table_blocks(own) if len(known) else ():
+            words, doc, starts, hashes = anchors(block)
+            shared = known(block.ids[doc], hashes)
+            edges = block.words[2]
+            starts = windows_around(edges, doc[shared], starts[shared])
+            doc = np.searchsorted(edges, starts, "right") - 1
+            found.append((block.ids[doc], _run_hashes(words, starts, WINDOW)))
+        return reduced(*map(np.concatenate, zip(*found)), parts)
 
     def remove(own: pa.Table, flags: pa.Table) -> pa.Table:
-        told = Told(*unpacked(flags))
+        known = Told(*unpacked(flags))
         columns: list[list] = [[], [], [], []]
         for block in _table_blocks(own):
             words = block.word_hashes()
             start, stop, edges = block.words
             doc = np.repeat(np.arange(len(block.ids)), np.diff(edges))
             gone = np.zeros(len(words) + 1, np.int64)
-            if len(told):
+            if len(known):
                 at = np.flatnonzero(np.arange(len(words)) + WINDOW <= edges[doc + 1])
-                at = at[told(block.ids[doc[at]], _run_hashes(words, at, WINDOW))]
+                at = at[known(block.ids[doc[at]], _run_hashes(words, at, WINDOW))]
                 gone[at] += 1
                 gone[at + WINDOW] -= 1
             kept = np.cumsum(gone)[:-1] == 0
@@ -139,9 +121,10 @@ def without_repeated_passages(texts: DataFrame) -> DataFrame:
         )
 
     placed = by_part(texts, parts).groupBy("part")
-    shared = texts.mapInArrow(send, SCHEMA).groupBy("part").applyInArrow(lambda t: held_by_several(t, parts), SCHEMA)
+    shared = placed.applyInArrow(send, SCHEMA).groupBy("part")
+    shared = shared.applyInArrow(lambda t: told(t, parts, width=6, earlier=False), SCHEMA)
     windows = placed.cogroup(shared.groupBy("part")).applyInArrow(extend, SCHEMA)
-    repeated = windows.groupBy("part").applyInArrow(held_earlier, SCHEMA)
+    repeated = windows.groupBy("part").applyInArrow(lambda t: told(t, parts), SCHEMA)
     result = "doc_id long, n_words long, n_removed long, kept binary"
     return placed.cogroup(repeated.groupBy("part")).applyInArrow(remove, result)
 

@@ -5,9 +5,10 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from shelfgram.llm import byte_repeats, similarity_join
+from shelfgram.llm import byte_repeats, keys, similarity_join
 from shelfgram.llm.byte_repeats import repeated_strings, without_repeated_strings
 from shelfgram.llm.similarity_join import near_duplicates
 from shelfgram.llm.word_repeats import without_repeated_passages
@@ -73,6 +74,27 @@ def test_slices_of_a_part_find_the_same(monkeypatch, size):
     assert all(gone[i].tolist() == covered(text.encode(), 50, seen, i) for i, text in rows.items())
 
 
+@pytest.mark.parametrize("earlier", [True, False])
+def test_a_key_of_many_documents_is_sent_once_for_each_group(earlier):
+    chance, parts = random.Random(5), 7
+    held = [(doc, key) for doc in range(600) for key in [1 << 60, *chance.choices(range(0, 1 << 62, 1 << 53), k=3)] if doc % 3 or key < 1 << 60]
+    sent = []
+    for group in range(10):
+        docs, own = (np.array(x) for x in zip(*[h for h in held if h[0] % 10 == group]))
+        sent.append(keys.reduced(docs, own.astype(np.uint64), parts, earlier=earlier))
+        assert (keys.unpacked(sent[-1])[1] == 1 << 60).sum() == 1
+    rows = pa.concat_tables(sent)
+    got = set()
+    for part in range(parts):
+        told = keys.told(rows.filter(pc.equal(rows.column("part"), part)), parts, earlier=earlier)
+        got |= {(int(d), int(k)) for d, k in zip(*keys.unpacked(told))}
+    holders = {}
+    for doc, key in held:
+        holders.setdefault(key, set()).add(doc)
+    want = {(d, k) for d, k in held if (d > min(holders[k]) if earlier else len(holders[k]) > 1)}
+    assert got == want
+
+
 def test_places_of_a_repeat_hold_the_same_bytes(spark):
     rows = {k: v for k, v in texts().items() if k < 60}
     found = {}
