@@ -14,16 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgram.functions.text import char_ngrams, gram_total
+from shelfgram.functions.text import gram_total
 from shelfgram.operators import weights
-from shelfgram.operators.classify import FAN_OUT_ROWS_PER_TASK, fan_out_rows
-from shelfgram.operators.joins import checked_small
-from shelfgram.sources.tables import checkpointed, shuffle_partitions
+from shelfgram.operators.classify import best_classes
+from shelfgram.operators.weights import packed_by_class
+from shelfgram.sources.tables import checkpointed
 
 #: Added to the count of every n-gram in every class.
 SMOOTHING = 0.1
-#: Differences below this are rounding errors of the sums.
-PRECISION = 9
 
 
 @dataclass(frozen=True)
@@ -51,17 +49,9 @@ def likeliest_class(names: DataFrame, known: NameClasses, n: int = 2) -> DataFra
     """(name, suggested_class_id) for each different name of at least n characters; ties go
     to the smallest class id. Names without a known n-gram get the most common class."""
     names = checkpointed(names.select("name").where(gram_total("name", n) > 0).distinct())
-    grams = names.select("name", F.explode(char_ngrams("name", n)).alias("gram"))
-    gains, _ = checked_small(known.grams)
-    parts = max(shuffle_partitions(names.sparkSession), -(-fan_out_rows(grams.distinct(), gains) // FAN_OUT_ROWS_PER_TASK))
-    counted = names.repartition(parts, "name").select("name", F.explode(char_ngrams("name", n)).alias("gram"))
-    counted = counted.groupBy("name", "gram").agg(F.count("*").alias("_n"))
-    shared = counted.join(gains, "gram").groupBy("name", "class_id").agg(F.sum(F.col("_n") * F.col("gain")).alias("_gain"))
-    classes, _ = checked_small(known.classes, materialize=False)
-    chance = F.col("prior") + gram_total("name", n) * F.col("unknown") + F.col("_gain")
-    ranked = shared.join(classes, "class_id").select("name", F.struct((-F.round(chance, PRECISION)).alias("r"), "class_id").alias("_c"))
-    best = ranked.groupBy("name").agg(F.min("_c").alias("_c"))
+    learned = packed_by_class(known.grams, value="gain").join(known.classes, "class_id")
+    best = best_classes(names, learned.withColumnsRenamed({"prior": "base", "unknown": "rate"}), n)
     usual = known.classes.agg(F.min(F.struct((-F.col("prior")).alias("p"), "class_id")).alias("_usual"))
     return names.join(best, "name", "left").crossJoin(F.broadcast(usual)).select(
-        "name", F.coalesce("_c.class_id", "_usual.class_id").alias("suggested_class_id")
+        "name", F.coalesce("class_id", "_usual.class_id").alias("suggested_class_id")
     )
