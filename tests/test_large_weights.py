@@ -46,3 +46,10 @@ def test_best_class_without_pairs_of_names_and_classes(spark, monkeypatch):
         if scores:
             want[name] = min((-s, c) for c, s in scores.items())
     assert {r.name: (-r.best_score, r.predicted_class_id) for r in best.collect()} == want
+
+
+def test_suggested_class_without_pairs_of_names_and_classes(spark):
+    items = spark.createDataFrame([("酸奶", "1"), ("酸牛奶", "1"), ("鸡肉", "2")], "name string, class_id string")
+    suggested = suggest.likeliest_class(items, suggest.fit_name_classes(items))
+    assert not re.search(r"Join[^\n]*gram|hashpartitioning\([^)]*gram", plan(suggested))
+    assert {r.name: r.suggested_class_id for r in suggested.collect()} == {"酸奶": "1", "酸牛奶": "1", "鸡肉": "2"}
