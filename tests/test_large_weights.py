@@ -48,6 +48,16 @@ def test_best_class_without_pairs_of_names_and_classes(spark, monkeypatch):
     assert {r.name: (-r.best_score, r.predicted_class_id) for r in best.collect()} == want
 
 
+def test_scores_without_a_row_for_each_gram(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "ITEMS_PER_PART", 20)
+    names, weights = made_up(2)
+    items = spark.createDataFrame([(str(i), n, str(i % 7 * 30), "c") for i, n in enumerate([*names, None])], [*ITEM_COLUMNS])
+    fitted = spark.createDataFrame([(*k, w) for k, w in weights.items()], WEIGHTS)
+    scored = scoring.score_against(items, fitted, small=False)
+    assert not re.search(r"hashpartitioning\([^)]*gram", plan(scored))
+    assert sorted(scored.collect()) == sorted(scoring.score_items(items, fitted).collect())
+
+
 def test_suggested_class_without_pairs_of_names_and_classes(spark):
     items = spark.createDataFrame([("酸奶", "1"), ("酸牛奶", "1"), ("鸡肉", "2")], "name string, class_id string")
     suggested = suggest.likeliest_class(items, suggest.fit_name_classes(items))
