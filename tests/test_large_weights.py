@@ -9,6 +9,7 @@ import pytest
 
 from shelfgram import ITEM_COLUMNS
 from shelfgram.operators import classify, scoring, suggest
+from shelfgram.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from shelfgram.operators.weights import fit_weights
 
 WEIGHTS = "class_id string, gram string, tfidf double"
@@ -63,3 +64,17 @@ def test_suggested_class_without_pairs_of_names_and_classes(spark):
     suggested = suggest.likeliest_class(items, suggest.fit_name_classes(items))
     assert not re.search(r"Join[^\n]*gram|hashpartitioning\([^)]*gram", plan(suggested))
     assert {r.name: r.suggested_class_id for r in suggested.collect()} == {"酸奶": "1", "酸牛奶": "1", "鸡肉": "2"}
+
+
+def test_predicted_classes_do_not_depend_on_the_broadcast_limit(spark):
+    names, weights = made_up(4)
+    items = spark.createDataFrame([(str(i), n, str(i % 150), "c") for i, n in enumerate(names)], [*ITEM_COLUMNS])
+    fitted = spark.createDataFrame([(*k, w) for k, w in weights.items()], WEIGHTS)
+    small = classify.predict_classes(items, fitted).collect()
+    spark.conf.set(MAX_BROADCAST_ROWS_SETTING, "0")
+    try:
+        predicted = classify.predict_classes(items, fitted)
+        assert not re.search(r"hashpartitioning\([^)]*gram", plan(predicted))
+        assert {*predicted.collect()} == {*small}
+    finally:
+        spark.conf.unset(MAX_BROADCAST_ROWS_SETTING)
