@@ -59,6 +59,16 @@ def test_scores_without_a_row_for_each_gram(spark, monkeypatch):
     assert sorted(scored.collect()) == sorted(scoring.score_items(items, fitted).collect())
 
 
+def test_scores_of_many_days_with_weights_fitted_on_the_same_items(spark):
+    names, _ = made_up(3)
+    items = spark.createDataFrame([(i % 2, str(i), n, str(i % 3), "c") for i, n in enumerate(names)], ["dt", *ITEM_COLUMNS]).checkpoint()
+    fitted = fit_weights(items, by=["dt"]).weights.checkpoint()
+    got, want = (
+        {tuple(r)[:-1]: r.score for r in scoring.score_against(items, fitted, small, by=["dt"]).collect()} for small in (False, True)
+    )
+    assert len(got) == len(names) and got == pytest.approx(want)
+
+
 def test_suggested_class_without_pairs_of_names_and_classes(spark):
     items = spark.createDataFrame([("酸奶", "1"), ("酸牛奶", "1"), ("鸡肉", "2")], "name string, class_id string")
     suggested = suggest.likeliest_class(items, suggest.fit_name_classes(items))
