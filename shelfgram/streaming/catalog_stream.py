@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfgram import ITEM_COLUMNS
 from shelfgram.functions.text import char_ngrams
 from shelfgram.operators import prepare, scoring, weights
+from shelfgram.operators.joins import checked_small
 from shelfgram.plans.daily import (
     ALL_DAY_ITEMS_SQL,
     DEFAULT_OPTIONS,
@@ -153,9 +154,12 @@ def start_fit_weights(spark, lines, stock_lines, out, checkpoint, once=True) ->
 def start_score_catalog(spark, lines, stock_lines, fixed_weights, out, checkpoint, once=True, n=2) -> StreamingQuery:
     """Score new items rows against a fixed weights table as they arrive; each
     batch's scores go to ``out/batch=<id>``."""
+    lookup, small = checked_small(fixed_weights)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        scored = scoring.score_items(batch, fixed_weights, n, key=("dt", *ITEM_COLUMNS))
+        # Large weights need the batch twice, and it should not be read and de-duplicated twice.
+        items = batch if small else checkpointed(batch)
+        scored = scoring.score_against(items, lookup, small, n, key=("dt", *ITEM_COLUMNS))
         scored.select("dt", *ITEM_COLUMNS, "score").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     return _writer(stream_items(lines, stock_lines), checkpoint, once).foreachBatch(score).start()
@@ -211,7 +215,7 @@ def stream_fit_weights(spark: SparkSession, root: str) -> DataFrame:
 def stream_score_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Streamed items scored against the saved weights of an earlier run."""
     tables, lines, out = _run(spark, root, "stream_score_catalog")
-    fixed = checkpointed(saved_weights(tables.saved_lines()))
+    fixed = saved_weights(tables.saved_lines())
     start_score_catalog(
         spark, lines, tables.stock_lines(), fixed, f"{out}/scores", f"{out}/checkpoint"
     ).awaitTermination()
