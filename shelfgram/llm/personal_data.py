@@ -39,8 +39,6 @@ SIGNS = r"@|[0-9][\x20().0-9-]+[0-9]"
 CONTEXT = 24
 #: Matches that are placed at a time.
 GROUP = 500
-#: Most spans that the trees are fitted on.
-SAMPLE_SPANS = 20_000
 #: Share of the calibration spans of each kind of personal data that the threshold must let pass.
 RECALL = 0.95
 #: Least probability of an added span, whatever the calibration says.
@@ -180,8 +178,8 @@ class SpanModel:
     def __init__(self, model, names: list[str]):
         self.model, self.names, self.threshold = model, names, LEAST_PROBABILITY
 
-    def probability(self, span: Column) -> Column:
-        values = features(span)
+    def probability(self, values: dict[str, Column]) -> Column:
+        """For a span with these `features`."""
         trees = zip(self.model.treeWeights, self.model.trees)
         margin = reduce(
             lambda a, b: a + b, [F.lit(w) * _tree(t._call_java("rootNode"), self.names, values) for w, t in trees]
@@ -190,31 +188,32 @@ class SpanModel:
 
 
 def fit_span_model(candidates: DataFrame) -> SpanModel | None:
-    """Trees fitted on at most SAMPLE_SPANS spans of `with_candidates`; a fifth more of
-    them calibrate the threshold. None where all of them meet a rule or none does, as
-    nothing can be learned from these."""
+    """Trees fitted on five sixths of all spans of `with_candidates`; the others calibrate
+    the threshold. Spans with the same features are counted and make one row. None where all
+    of them meet a rule or none does, as nothing can be learned from these."""
     spans = candidates.select(F.explode(F.concat("_sure", "_loose")).alias("span"))
     order = F.xxhash64("span.value", "span.before", "span.after")
-    sample = spans.withColumn("order", order).orderBy("order", "span.start").limit(SAMPLE_SPANS * 6 // 5)
     span = F.col("span")
-    sample = sample.withColumn("unsigned", span["sure"] & (F.pmod("order", F.lit(12)) < 6) & (_unsigned(span) != span["value"]))
-    sample = sample.withColumn("span", span.withField("value", F.when(F.col("unsigned"), _unsigned(span)).otherwise(span["value"])))
+    spans = spans.withColumn("order", order)
+    spans = spans.withColumn("unsigned", span["sure"] & (F.pmod("order", F.lit(12)) < 6) & (_unsigned(span) != span["value"]))
+    spans = spans.withColumn("span", span.withField("value", F.when(F.col("unsigned"), _unsigned(span)).otherwise(span["value"])))
     values = features(span)
     names = list(values)
     fold = F.pmod("order", F.lit(6)) == 0
-    rows = sample.select(
-        "span", "unsigned", _format(span["value"]).alias("format"), span["sure"].cast("double").alias("label"),
+    rows = spans.select(
+        span["kind"].alias("kind"), "unsigned", _format(span["value"]).alias("format"), span["sure"].cast("double").alias("label"),
         fold.alias("fold"), *(v.alias(k) for k, v in values.items()),
-    ).checkpoint()
+    )
+    rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("spans")).checkpoint()
     formats = rows.where("unsigned").select(F.col("format").alias("personal")).distinct()
     alike = (F.col("label") == 0) & (F.col("format") == F.col("personal"))
     fitted = rows.where("NOT fold AND (label = 1 OR named = 0)").join(F.broadcast(formats), alike, "left_anti")
     if fitted.select("label").distinct().count() < 2:
         return None
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(fitted).select("label", "features")
-    model = SpanModel(GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(vectors.coalesce(1)), names)
-    passed = F.percentile(model.probability(span), 1 - RECALL).alias("passed")
-    least = rows.where("fold AND label = 1").groupBy("span.kind", "unsigned").agg(passed).agg(F.min("passed")).first()[0]
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(fitted).select("label", "features", F.col("spans").cast("double").alias("spans"))
+    model = SpanModel(GBTClassifier(maxIter=8, maxDepth=3, seed=7, weightCol="spans").fit(vectors), names)
+    passed = F.percentile(model.probability({k: F.col(k) for k in names}), 1 - RECALL, F.col("spans")).alias("passed")
+    least = rows.where("fold AND label = 1").groupBy("kind", "unsigned").agg(passed).agg(F.min("passed")).first()[0]
     model.threshold = max(LEAST_PROBABILITY, least or 0.0)
     return model
 
@@ -227,7 +226,7 @@ def with_personal_data(documents: DataFrame) -> DataFrame:
     if model is None:
         added = F.slice("_loose", 1, 0)
     else:
-        added = F.filter("_loose", lambda s: model.probability(s) >= model.threshold)
+        added = F.filter("_loose", lambda s: model.probability(features(s)) >= model.threshold)
     return candidates.withColumn("_added", added).drop("_loose")
 
 
