@@ -3,11 +3,12 @@
 Generators propose spans with high recall: patterns for mail addresses, IP
 addresses, cards and phone numbers, and two loose ones that overlap them. Spans
 that meet their kind's rule are always kept. Boosted trees learn from these what
-personal data looks like by format and context, half of them without the signs that
-their rule asks for, and add loose spans that score above a threshold calibrated on
-spans the trees were not fitted on. Loose spans that look like personal data without
-those signs, or that a word announces, are no counterexamples. The fitted
-trees become one SQL expression, so a document is searched within its own row.
+personal data looks like by format and context, with and without the signs that
+their rule asks for, and add loose spans that score above a threshold. The threshold is
+calibrated on all spans, each scored by trees that were not fitted on it. Loose spans
+that look like personal data without those signs, or that a word announces, are no
+counterexamples. The fitted trees become one SQL expression, so a document is searched
+within its own row.
 """
 
 from __future__ import annotations
@@ -39,7 +40,9 @@ SIGNS = r"@|[0-9][\x20().0-9-]+[0-9]"
 CONTEXT = 24
 #: Matches that are placed at a time.
 GROUP = 500
-#: Share of the calibration spans of each kind of personal data that the threshold must let pass.
+#: Folds of the spans for the calibration of the threshold.
+FOLDS = 2
+#: Share of the spans of each kind of personal data that the threshold must let pass.
 RECALL = 0.95
 #: Least probability of an added span, whatever the calibration says.
 LEAST_PROBABILITY = 0.5
@@ -187,33 +190,46 @@ class SpanModel:
         return 1 / (1 + F.exp(-2 * margin))
 
 
+def _fit_trees(rows: DataFrame, names: list[str]) -> SpanModel | None:
+    """Trees fitted on counted spans; None where all have the same label."""
+    if rows.select("label").distinct().count() < 2:
+        return None
+    # A span that is shown in two forms counts half in each.
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows).select("label", "features", (F.col("halves") / 2).alias("spans"))
+    return SpanModel(GBTClassifier(maxIter=8, maxDepth=3, seed=7, weightCol="spans").fit(vectors), names)
+
+
 def fit_span_model(candidates: DataFrame) -> SpanModel | None:
-    """Trees fitted on five sixths of all spans of `with_candidates`; the others calibrate
-    the threshold. Spans with the same features are counted and make one row. None where all
-    of them meet a rule or none does, as nothing can be learned from these."""
+    """Trees fitted on all spans of `with_candidates`, with a threshold calibrated on all of
+    them: for this, the spans of each fold are scored by trees fitted on the other folds.
+    Spans with the same features are counted and make one row. None where all of them meet
+    a rule or none does, as nothing can be learned from these."""
     spans = candidates.select(F.explode(F.concat("_sure", "_loose")).alias("span"))
-    order = F.xxhash64("span.value", "span.before", "span.after")
     span = F.col("span")
-    spans = spans.withColumn("order", order)
-    spans = spans.withColumn("unsigned", span["sure"] & (F.pmod("order", F.lit(12)) < 6) & (_unsigned(span) != span["value"]))
+    fold = F.pmod(F.xxhash64("span.value", "span.before", "span.after"), F.lit(FOLDS)).alias("fold")
+    two_forms = span["sure"] & (_unsigned(span) != span["value"])
+    halves = F.when(two_forms, 1).otherwise(2).alias("halves")
+    forms = F.when(two_forms, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    spans = spans.select("span", fold, halves, F.explode(forms).alias("unsigned"))
     spans = spans.withColumn("span", span.withField("value", F.when(F.col("unsigned"), _unsigned(span)).otherwise(span["value"])))
     values = features(span)
     names = list(values)
-    fold = F.pmod("order", F.lit(6)) == 0
     rows = spans.select(
         span["kind"].alias("kind"), "unsigned", _format(span["value"]).alias("format"), span["sure"].cast("double").alias("label"),
-        fold.alias("fold"), *(v.alias(k) for k, v in values.items()),
+        "fold", "halves", *(v.alias(k) for k, v in values.items()),
     )
-    rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("spans")).checkpoint()
+    rows = rows.groupBy(*(c for c in rows.columns if c != "halves")).agg(F.sum("halves").alias("halves")).checkpoint()
     formats = rows.where("unsigned").select(F.col("format").alias("personal")).distinct()
     alike = (F.col("label") == 0) & (F.col("format") == F.col("personal"))
-    fitted = rows.where("NOT fold AND (label = 1 OR named = 0)").join(F.broadcast(formats), alike, "left_anti")
-    if fitted.select("label").distinct().count() < 2:
+    fitted = rows.where("label = 1 OR named = 0").join(F.broadcast(formats), alike, "left_anti").checkpoint()
+    model = _fit_trees(fitted, names)
+    if model is None:
         return None
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(fitted).select("label", "features", F.col("spans").cast("double").alias("spans"))
-    model = SpanModel(GBTClassifier(maxIter=8, maxDepth=3, seed=7, weightCol="spans").fit(vectors), names)
-    passed = F.percentile(model.probability({k: F.col(k) for k in names}), 1 - RECALL, F.col("spans")).alias("passed")
-    least = rows.where("fold AND label = 1").groupBy("kind", "unsigned").agg(passed).agg(F.min("passed")).first()[0]
+    others = [_fit_trees(fitted.where(F.col("fold") != k), names) or model for k in range(FOLDS)]
+    columns = {k: F.col(k) for k in names}
+    scores = F.coalesce(*(F.when(F.col("fold") == k, other.probability(columns)) for k, other in enumerate(others)))
+    passed = F.percentile(scores, 1 - RECALL, F.col("halves")).alias("passed")
+    least = rows.where("label = 1").groupBy("kind", "unsigned").agg(passed).agg(F.min("passed")).first()[0]
     model.threshold = max(LEAST_PROBABILITY, least or 0.0)
     return model
 

@@ -16,5 +16,7 @@ def test_every_span_is_learned_from(spark, monkeypatch):
     text = F.concat(F.lit("to n"), "id", F.lit("@box.example of "), F.col("id") + 1000000, F.lit("-55"))
     documents = spark.range(30_000).select(text.alias("text"))
     assert personal_data.fit_span_model(personal_data.with_candidates(documents)) is not None
-    # A sixth of the 60,000 spans calibrates the threshold.
-    assert 49_000 < learned[0] < 51_000
+    every, *folds = learned
+    assert every == 60_000
+    # For the threshold, each span is scored by trees that were fitted on the other fold.
+    assert len(folds) == 2 and sum(folds) == 60_000 and min(folds) > 29_000
