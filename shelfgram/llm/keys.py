@@ -21,7 +21,7 @@ from shelfgram.llm.texts import give_back, mix
 #: Columns of the exchange. `kind` tells apart what a job sends.
 SCHEMA = "part int, kind int, docs binary, counts binary, keys binary"
 #: Keys gathered in a task before they are sent on.
-BUFFERED = 1 << 20
+BUFFERED = 1 << 18
 
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -29,14 +29,11 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def _narrow(keys: np.ndarray, width: int) -> bytes:
-    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
-
-
-def _wide(data: bytes, width: int) -> np.ndarray:
-    out = np.zeros((len(data) // width, 8), np.uint8)
-    out[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
-    return out.view("<u8").ravel()
+def _binary(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Row i has the bytes of values[edges[i]:edges[i + 1]]."""
+    size = values.dtype.itemsize * (values.shape[1] if values.ndim > 1 else 1)
+    offsets = (edges * size).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
 def packed(part: np.ndarray, docs: np.ndarray, keys: np.ndarray, kind: int = 0, width: int = 8) -> pa.RecordBatch:
@@ -44,21 +41,25 @@ def packed(part: np.ndarray, docs: np.ndarray, keys: np.ndarray, kind: int = 0,
 
     With width 6, the lower 48 bits of a key are sent; its part stands for the rest.
     """
-    order = np.argsort(part.astype(np.uint16) if len(part) and part.max() < 1 << 16 else part, kind="stable")
+    part = part.astype(np.uint16) if len(part) and part.max() < 1 << 16 else part
+    order = np.argsort(part, kind="stable")
     part, docs, keys = part[order], docs[order], keys[order]
-    columns: list[list] = [[], [], [], []]
-    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else np.zeros(1, int)
-    for a, b in zip(edges, edges[1:]):
-        own = docs[a:b]
-        first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-        values = int(part[a]), own[first].astype("<i8").tobytes(), np.diff(first, append=b - a).astype("<i4").tobytes(), _narrow(keys[a:b], width)
-        for column, value in zip(columns, values):
-            column.append(value)
+    del order
+    new = np.ones(len(part), bool)
+    new[1:] = part[1:] != part[:-1]
+    rows = np.flatnonzero(new)
+    new[1:] |= docs[1:] != docs[:-1]
+    first = np.flatnonzero(new)
+    edges = np.append(rows, len(part))
+    runs = np.searchsorted(first, edges)
+    narrow = np.ascontiguousarray(keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width])
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(columns[0], pa.int32()),
-            pa.array([kind] * len(columns[0]), pa.int32()),
-            *(pa.array(c, pa.binary()) for c in columns[1:]),
+            pa.array(part[rows].astype(np.int32)),
+            pa.array(np.full(len(rows), kind, np.int32)),
+            _binary(docs[first].astype("<i8"), runs),
+            _binary(np.diff(first, append=len(part)).astype("<i4"), runs),
+            _binary(narrow, edges),
         ],
         ["part", "kind", "docs", "counts", "keys"],
     )
@@ -67,13 +68,18 @@ def packed(part: np.ndarray, docs: np.ndarray, keys: np.ndarray, kind: int = 0,
 def unpacked(table: pa.Table, kind: int = 0, width: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """The documents and keys of one kind, one after the other."""
     give_back()
-    docs, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    kinds = table.column("kind").to_pylist()
-    for k, d, c, v in zip(kinds, *(table.column(n) for n in ("docs", "counts", "keys"))):
-        if k == kind:
-            docs.append(np.repeat(np.frombuffer(d.as_py(), "<i8"), np.frombuffer(c.as_py(), "<i4")))
-            keys.append(_wide(v.as_py(), width))
-    return np.concatenate(docs), np.concatenate(keys)
+    own = table.column("kind").to_numpy() == kind
+    size = int(pc.binary_length(table.column("keys")).to_numpy()[own].sum()) // width
+    docs, keys = np.empty(size, np.int64), np.zeros(size, "<u8")
+    wide, at = keys.view(np.uint8).reshape(-1, 8), 0
+    for this, d, c, v in zip(own.tolist(), *(table.column(n) for n in ("docs", "counts", "keys"))):
+        if this:
+            values = np.frombuffer(v.as_buffer(), np.uint8).reshape(-1, width)
+            stop = at + len(values)
+            docs[at:stop] = np.repeat(np.frombuffer(d.as_buffer(), "<i8"), np.frombuffer(c.as_buffer(), "<i4"))
+            wide[at:stop, :width] = values
+            at = stop
+    return docs, keys
 
 
 def buffered(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

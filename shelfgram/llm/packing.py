@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfgram.llm.texts import FOLDED_BYTE_CODES, SPACES, Block, blocks, id_texts, span_hashes
+from shelfgram.llm.texts import FOLDED_BYTE_CODES, SPACES, Block, blocks, give_back, id_texts, span_hashes
 
 #: Tokens in a sequence.
 SEQUENCE_TOKENS = 2048
@@ -67,21 +67,29 @@ class TokenIds:
 
     The tokenizer drops white space, ignores case, and never joins what it has split,
     so a text's ids are those of its parts in turn. Parts are known by their hashes,
-    kept in order, with the place and number of their ids.
+    kept in order, with the place and number of their ids. The tokenizer is much larger
+    than these, and is loaded when there are new parts.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
+        self.path, self.tokenizer = path, None
         self._forget()
 
+    def release(self) -> None:
+        """Give the tokenizer's memory back, and keep what is remembered."""
+        self.tokenizer = None
+        give_back()
+
     def _forget(self) -> None:
         self.hashes, self.first = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.count, self.ids = np.zeros(0, np.int32), np.zeros(0, "<u4")
 
     def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
+        if self.tokenizer is None:
+            from tokenizers import Tokenizer
+
+            self.tokenizer = Tokenizer.from_file(self.path)
         found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         count = np.array([len(f) for f in found], np.int32)
         first = len(self.ids) + np.cumsum(count) - count
@@ -146,6 +154,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKE
                 edges = np.append(0, np.cumsum(columns[2])).astype(np.int32)
                 columns.append(pa.ListArray.from_arrays(edges, np.concatenate(held).astype(np.int32)))
             yield pa.RecordBatch.from_arrays(columns, names)
+        _tokens[tokenizer].release()
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
     names = [column.split()[0] for column in schema.split(", ")]
@@ -209,6 +218,12 @@ def cutting_patterns(demand: np.ndarray, room: int) -> list[tuple[np.ndarray, in
     return chosen
 
 
+def _small_table(session: SparkSession, rows: list, types: dict[str, pa.DataType]) -> DataFrame:
+    """Rows as a DataFrame. Spark reads Arrow by itself; for a list, executors would start
+    more Python workers beside those that hold the tokenizer."""
+    return session.createDataFrame(pa.table({k: pa.array(v, t) for (k, t), v in zip(types.items(), zip(*rows))}))
+
+
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, unit: int = CLASS_TOKENS) -> DataFrame:
     """Adds to each piece its sequence_id and its offset there.
 
@@ -241,13 +256,13 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, unit: int = CLASS_TOKEN
             order += int(pattern[i])
         sequences += times
 
-    before = session.createDataFrame(
-        counts[["whole", "class", "share", "before"]].values.tolist() or [(False, -1, -1, 0)],
-        "whole boolean, class int, share int, before long",
+    before = _small_table(
+        session, counts[["whole", "class", "share", "before"]].values.tolist() or [(False, -1, -1, 0)],
+        {"whole": pa.bool_(), "class": pa.int32(), "share": pa.int32(), "before": pa.int64()},
     )
-    places = session.createDataFrame(
-        places or [(-1, 0, 0, 1, 0, 0)],
-        "class int, first long, stop long, each long, base long, place long",
+    places = _small_table(
+        session, places or [(-1, 0, 0, 1, 0, 0)],
+        {"class": pa.int32()} | dict.fromkeys(("first", "stop", "each", "base", "place"), pa.int64()),
     )
     in_share = Window.partitionBy("whole", "class", "share").orderBy("doc_id", "start")
     ranked = (

@@ -123,14 +123,17 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
 
     def number(key: tuple, table: pa.Table) -> pa.Table:
         docs, hashes = unpacked(table, width=6)
-        order, first, group = grouped(hashes)
+        order, first = grouped(hashes)[:2]
         held = np.diff(first, append=len(hashes))
+        del hashes  # a part's arrays are large
         rank = np.empty(len(first), np.int64)
         rank[np.argsort(held, kind="stable")] = np.arange(len(first))
         numbers = rank * parts + key[0].as_py() + np.where(held > FREQUENT, _LAST, 0)
-        own = np.empty(len(hashes), np.int64)
-        own[order] = np.where(held > 1, numbers, -1)[group]
-        docs, own = docs[own >= 0], own[own >= 0]
+        own = np.empty(len(docs), np.int64)
+        own[order] = np.repeat(np.where(held > 1, numbers, -1), held)
+        del order, first, held, rank, numbers
+        shared = own >= 0
+        docs, own = docs[shared], own[shared]
         found = pa.Table.from_batches([packed(_apart(docs, parts), docs, own.view(np.uint64))])
         return pa.concat_tables([found, passed_on(table, 1, 1), passed_on(table, 2, 0)])
 
